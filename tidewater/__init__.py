@@ -14,3 +14,17 @@ Subpackages:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+
+def _ship_with_functions() -> None:
+    """Pickle this package's functions by value, so Python workers need no installed copy."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_functions()
