@@ -79,11 +79,17 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Measure:
-    """A named aggregate. ``numeric`` measures take part in totals."""
+    """A named aggregate. ``numeric`` measures take part in totals.
+
+    ``grouped_python`` marks a grouped-aggregate pandas UDF; Spark cannot mix
+    those with built-in aggregates in one ``agg``, so they run in their own
+    aggregate and are joined back on the (NULL-safe) group keys.
+    """
 
     name: str
     agg: Column
     numeric: bool = True
+    grouped_python: bool = False
 
 
 def _c(x) -> Column:
@@ -210,13 +216,29 @@ def aggregate_cells(df: DataFrame, spec: ReportSpec) -> DataFrame:
         base = base.where(where)
     metrics = list(spec.metrics) or [count_rows("rows")]
     keys = [d.key for d in dims]
-    cells = base.groupBy(*keys).agg(*[m.agg.alias(m.name) for m in metrics])
+    builtin = [m for m in metrics if not m.grouped_python] or [count_rows("_rows")]
+    cells = base.groupBy(*keys).agg(*[m.agg.alias(m.name) for m in builtin])
+    python = [m for m in metrics if m.grouped_python]
+    if python:
+        extra = base.groupBy(*keys).agg(*[m.agg.alias(m.name) for m in python[:1]])
+        for m in python[1:]:
+            extra = _join_on_keys(extra, base.groupBy(*keys).agg(m.agg.alias(m.name)), keys)
+        cells = _join_on_keys(cells, extra, keys)
+    cells = cells.select(*keys, *[m.name for m in metrics])
     having = _predicate(spec.having)
     if having is not None:
         cells = cells.where(having)
     return cells
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two aggregates of the same groups; NULL keys match each other."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def _pivot_values(cells: DataFrame, col_keys: list[str], spec: ReportSpec) -> list[tuple]:
     if spec.pivot_values is not None:
         return [tuple(v) if isinstance(v, (tuple, list)) else (v,) for v in spec.pivot_values]
@@ -312,3 +334,58 @@ def _present_values(cells: DataFrame, col_keys: list[str], values: list[tuple])
     wanted = functools.reduce(lambda a, b: a | b, [_label_key(col_keys, v) for v in values], F.lit(False))
     got = cells.where(wanted).select(*col_keys).distinct().limit(len(values) + 1).collect()
     return {tuple(r) for r in got}
+
+
+# -- saved report definitions ----------------------------------------------------------
+
+SPEC_KEYS = ("rows", "columns", "slicers", "metrics", "where", "having", "sort_by", "topn", "limit", "totals")
+
+
+def _dim_from(d) -> Dimension:
+    if isinstance(d, str):
+        return Dimension(d)
+    return Dimension(d["name"], d.get("time_grain"), d.get("alias"))
+
+
+def measure_from_dict(m: dict) -> Measure:
+    """A measure from its stored form; expressions are Spark SQL text.
+
+    ``{"name", "agg": "sum"|"mean"|"min"|"max"|"count"|"nunique", "expr"}``,
+    ``{"name", "agg": "rows"}`` or ``{"name", "agg": "ratio", "numerator", "denominator", "fill"}``.
+    """
+    agg = m.get("agg", "mean")
+    if agg == "rows":
+        return count_rows(m["name"])
+    if agg == "ratio":
+        return ratio_of_sums(m["name"], F.expr(m["numerator"]), F.expr(m["denominator"]), m.get("fill", 0.0))
+    return row_measure(m["name"], F.expr(m["expr"]), agg)
+
+
+def spec_from_dict(d: dict) -> ReportSpec:
+    """A :class:`ReportSpec` from a stored definition with the ten top-level keys."""
+    unknown = set(d) - set(SPEC_KEYS) - {"pivot_values"}
+    if unknown:
+        raise ValueError(f"unknown report keys: {sorted(unknown)}")
+    pivot = d.get("pivot_values")
+    return ReportSpec(
+        rows=[_dim_from(x) for x in d.get("rows", [])],
+        columns=[_dim_from(x) for x in d.get("columns", [])],
+        slicers=[_dim_from(x) for x in d.get("slicers", [])],
+        metrics=[measure_from_dict(m) for m in d.get("metrics", [])],
+        where=d.get("where"),
+        having=d.get("having"),
+        sort_by=[SortBy(s["name"], s.get("ascending", False)) if isinstance(s, dict) else SortBy(s)
+                 for s in d.get("sort_by", [])],
+        topn=d.get("topn"),
+        limit=d.get("limit"),
+        totals=bool(d.get("totals", False)),
+        pivot_values=[tuple(v) if isinstance(v, list) else (v,) for v in pivot] if pivot is not None else None,
+    )
+
+
+def run_saved_report(df: DataFrame, definition: str | dict) -> DataFrame:
+    """Run a stored report definition (JSON text or dict) against ``df``."""
+    import json
+
+    d = json.loads(definition) if isinstance(definition, str) else definition
+    return run_report(df, spec_from_dict(d))

@@ -8,6 +8,7 @@ campaign (a tenth of all rows) costs one partial row per task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ from tidewater.operators.report import (
     min_of,
     nunique_of,
     ratio_of_sums,
+    Measure,
     row_measure,
     run_report,
+    run_saved_report,
     total_of,
 )
 from tidewater.sources.tables import read_table
@@ -160,3 +163,68 @@ def filtered_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (ad.where(keep).groupBy("campaign")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost")))
+
+
+# A stored report: weekly campaigns of account 1 by country, five best by clicks, with totals.
+WEEKLY_COUNTRY_REPORT = """
+{
+  "rows": ["campaign"],
+  "columns": ["country"],
+  "slicers": [{"name": "day", "time_grain": "week", "alias": "week"}],
+  "metrics": [
+    {"name": "clicks", "agg": "sum", "expr": "clicks"},
+    {"name": "cost", "agg": "sum", "expr": "cost"},
+    {"name": "cpc", "agg": "ratio", "numerator": "cost", "denominator": "clicks", "fill": 0.0}
+  ],
+  "where": "account_id = 1",
+  "having": "clicks > 0",
+  "sort_by": [{"name": "clicks", "ascending": false}],
+  "topn": 5,
+  "limit": null,
+  "totals": true,
+  "pivot_values": ["CA", "US"]
+}
+"""
+
+
+def saved_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored report definition (weekly campaigns by country) run against the ad report."""
+    return run_saved_report(read_table(spark, data_dir, "ad_daily"), WEEKLY_COUNTRY_REPORT)
+
+
+def report_sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly campaign report whose row and cell filters arrive as SQL text."""
+    spec = ReportSpec(
+        rows=[Dimension("account_id"), Dimension("campaign")],
+        slicers=[Dimension("day", "month", alias="month")],
+        metrics=[total_of("clicks", "clicks"), total_of("impressions", "impressions"),
+                 ratio_of_sums("ctr", "clicks", "impressions")],
+        where="WHERE country IN ('US', 'CA') AND impressions > 0 AND device IS NOT NULL",
+        having="HAVING clicks >= 20",
+        sort_by=[SortBy("ctr")],
+        totals=True,
+    )
+    return run_report(read_table(spark, data_dir, "ad_daily"), spec)
+
+
+def cost_spread_measure(name: str = "cost_iqr") -> Measure:
+    """Example caller aggregate: interquartile range of cost, as a grouped pandas UDF."""
+    @F.pandas_udf("double")
+    def iqr(cost: pd.Series) -> float:
+        c = cost.dropna()
+        return float(c.quantile(0.75) - c.quantile(0.25)) if len(c) else float("nan")
+
+    return Measure(name, iqr(F.col("cost")), grouped_python=True)
+
+
+def custom_report_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly campaign report with a caller expression (profit margin) and a caller aggregate (cost IQR)."""
+    margin = F.try_divide(F.col("revenue") - F.col("cost"), F.col("revenue"))
+    spec = ReportSpec(
+        rows=[Dimension("campaign")],
+        slicers=[Dimension("day", "month", alias="month")],
+        metrics=[total_of("clicks", "clicks"), row_measure("margin", margin, "mean"),
+                 cost_spread_measure()],
+        sort_by=[SortBy("clicks")],
+    )
+    return run_report(read_table(spark, data_dir, "ad_daily"), spec)
