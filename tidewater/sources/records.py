@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.text_files import file_name_of
+
 # Records per page when a page carries no metadata: a shorter page is the last.
 DEFAULT_PAGE_SIZE = 100
 
 
 def read_pages(spark: SparkSession, path: str, record_schema: T.StructType) -> DataFrame:
     """One row per landed page: file, page number, page count and its records (in order)."""
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
+    files = spark.read.text(path, wholetext=True).select(
+        file_name_of(F.col("_metadata.file_path")).alias("file_name"), "value")
     wrapped = T.StructType([
         T.StructField("data", T.ArrayType(record_schema)),
         T.StructField("metadata", T.StructType([T.StructField("page", T.LongType()),
@@ -101,7 +103,8 @@ def coerce_records(text: Column, schema: T.StructType, defaults: Mapping[str, ob
         if f.name in defaults:
             v = F.coalesce(v, F.lit(defaults[f.name]).cast(f.dataType))
         fields.append(v.alias(f.name))
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    # from_json gives a struct of NULLs for text that is not a JSON object; keep only objects.
+    return F.when(F.json_object_keys(text).isNotNull(), F.struct(*fields))
 
 
 def load_entities_frame(records: DataFrame, text_column: str, schema: T.StructType,

@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def file_name_of(path: Column) -> Column:
+    """The last part of a file URI, percent-decoded ('%20' back to a blank; '+' kept)."""
+    last = F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
+
+
 def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(file_name, file_modified, line_no, line) for every line of every file; line_no is 1-based."""
-    files = spark.read.option("wholetext", True).text(paths if isinstance(paths, str) else list(paths))
-    files = files.select(F.col("_metadata.file_name").alias("file_name"),
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    files = files.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"),
                          F.col("_metadata.file_modification_time").alias("file_modified"), "value")
     lines = files.select("file_name", "file_modified",
                          F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("pos", "line"))
@@ -140,7 +146,7 @@ def read_editor_exports(spark: SparkSession, paths: str | Sequence[str],
           .option("multiLine", True).option("escape", '"').option("enforceSchema", False)
           .schema(schema).csv(paths if isinstance(paths, str) else list(paths)))
     df = df.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in header.items()],
-                   F.col("_metadata.file_name").alias("file_name"),
+                   file_name_of(F.col("_metadata.file_path")).alias("file_name"),
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
                    F.monotonically_increasing_id().alias("_seq"))
     firsts = df.groupBy("file_name").agg(F.min("_seq").alias("_first"))
