@@ -7,15 +7,16 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.rolling import frame_median_mad, robust_z, trailing
+from tidewater.operators.rolling import robust_z, trailing, with_frame_median_mad
 from tidewater.plans import health
 
 
 def test_rolling_median_mad_and_z_on_frame_of_three(spark):
     xs = [1, 2, 4, 4, 10]
     df = spark.createDataFrame([("s", i, float(x)) for i, x in enumerate(xs)], "k string, day int, x double")
-    m, mad, present, rows = frame_median_mad(F.col("x"), trailing(["k"], "day", 3))
-    out = (df.select("day", "x", m.alias("m"), mad.alias("mad"), rows.alias("n"))
+    stats = with_frame_median_mad(df, F.col("x"), trailing(["k"], "day", 3), "f_")
+    out = (stats.select("day", "x", F.col("f_median").alias("m"), F.col("f_mad").alias("mad"),
+                        F.col("f_rows").alias("n"))
            .withColumn("lenient", F.coalesce(robust_z(F.col("x"), F.col("m"), F.col("mad")), F.lit(0.0)))
            .withColumn("strict", F.when(F.col("n") == 3, robust_z(F.col("x"), F.col("m"), F.col("mad"))))
            .orderBy("day").collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -23,25 +23,36 @@ def whole_series(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys)
 
 
-def array_median(arr: Column) -> Column:
-    """Median of a non-empty array without NULLs; an even count averages the middle two."""
-    s = F.array_sort(arr)
+def sorted_median(s: Column) -> Column:
+    """Median of an already sorted, NULL-free array; an even count averages the middle two."""
     k = F.size(s)
     lo = F.element_at(s, F.floor((k + 1) / 2).cast("int"))
     hi = F.element_at(s, F.floor(k / 2).cast("int") + 1)
     return F.when(k > 0, (lo.cast("double") + hi.cast("double")) / 2)
 
 
-def frame_median_mad(x: Column, frame: WindowSpec) -> tuple[Column, Column, Column, Column]:
-    """(median, MAD, present count, row count) of ``x`` over ``frame``.
+def array_median(arr: Column) -> Column:
+    """Median of a NULL-free array."""
+    return sorted_median(F.array_sort(arr))
+
+
+def with_frame_median_mad(df: DataFrame, x: Column, frame: WindowSpec, prefix: str) -> DataFrame:
+    """Adds ``{prefix}median``, ``{prefix}mad``, ``{prefix}present`` and ``{prefix}rows`` over ``frame``.
 
+    The frame's values are sorted once into a column; the MAD's deviations
+    refer to the median column, so no expression is re-evaluated per element.
     NULLs are left out of the statistics; the counts let callers decide what a
     frame with gaps or too few rows means.
     """
-    values = F.collect_list(x).over(frame)
-    m = array_median(values)
-    mad = array_median(F.transform(values, lambda v: F.abs(v.cast("double") - m)))
-    return m, mad, F.count(x).over(frame), F.count(F.lit(1)).over(frame)
+    vals, med = f"{prefix}values", f"{prefix}median"
+    out = df.withColumns({
+        vals: F.array_sort(F.collect_list(x).over(frame)),
+        f"{prefix}present": F.count(x).over(frame),
+        f"{prefix}rows": F.count(F.lit(1)).over(frame),
+    })
+    out = out.withColumn(med, sorted_median(F.col(vals)))
+    out = out.withColumn(f"{prefix}mad", array_median(F.transform(F.col(vals), lambda v: F.abs(v - F.col(med)))))
+    return out.drop(vals)
 
 
 # Scale that makes the MAD a consistent estimate of a normal standard deviation.
