@@ -267,37 +267,44 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
     cells = aggregate_cells(df, spec)
 
     metric_cols: list[str] = []
-    first_col_of: dict[str, str] = {}
+    sort_cols: dict[str, Column] = {}
     if col_keys:
         values = _pivot_values(cells, col_keys, spec)
-        # Pandas-style pivot: cells with a missing column key drop out, and a
-        # sort on a metric name uses its first column that holds any cell.
         labelled = [(m.name, v, spec.pivot_label(m.name, [str(x) for x in v]))
                     for m in sorted(metrics, key=lambda m: m.name) for v in values]
-        if spec.sort_by:
-            present = _present_values(cells, col_keys, values)
-            for name, v, label in labelled:
-                if name not in first_col_of and v in present:
-                    first_col_of[name] = label
         aggs = [F.max(F.when(_label_key(col_keys, v), F.col(name))).alias(label)
                 for name, v, label in labelled]
         table = cells.groupBy(*(slice_keys + row_keys)).agg(*aggs)
         metric_cols = [label for _, _, label in labelled]
         numeric_cols = [label for name, _, label in labelled if name in numeric]
+        if spec.sort_by:
+            # Pandas-style pivot: a sort on a metric name uses its first column
+            # that holds any cell. Which values hold cells is a one-row
+            # aggregate, joined on a constant key (its size is exactly one row).
+            present = cells.agg(*[F.max(_label_key(col_keys, v).cast("int")).alias(f"_has{i}")
+                                  for i, v in enumerate(values)]).withColumn("_one", F.lit(1))
+            table = table.withColumn("_one", F.lit(1)).join(F.broadcast(present), "_one").drop("_one")
+            for m in metrics:
+                expr = None
+                for i, v in enumerate(values):
+                    label = spec.pivot_label(m.name, [str(x) for x in v])
+                    cond = F.coalesce(F.col(f"_has{i}") == 1, F.lit(False))
+                    expr = F.when(cond, F.col(label)) if expr is None else expr.when(cond, F.col(label))
+                sort_cols[m.name] = expr
     else:
         table = cells
         metric_cols = [m.name for m in metrics]
         numeric_cols = [m.name for m in metrics if m.numeric]
-        first_col_of = {m: m for m in metric_cols}
 
     order: list[Column] = []
     for s in spec.sort_by:
-        target = s.name if s.name in metric_cols or s.name in row_keys else first_col_of.get(s.name)
-        if target is None:
-            if s.name in {m.name for m in metrics}:
-                continue  # the metric has no cell at all; pandas ignores such a key
+        if s.name in metric_cols or s.name in row_keys:
+            target = F.col(s.name)
+        elif s.name in sort_cols:
+            target = sort_cols[s.name]
+        else:
             raise ValueError(f"unknown sort key {s.name!r}")
-        order.append(F.col(target).asc_nulls_last() if s.ascending else F.col(target).desc_nulls_last())
+        order.append(target.asc_nulls_last() if s.ascending else target.desc_nulls_last())
     order += [F.col(k).asc_nulls_last() for k in row_keys]
 
     cut = [n for n in (spec.topn, spec.limit) if n is not None]
@@ -329,13 +336,6 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
     return result
 
 
-def _present_values(cells: DataFrame, col_keys: list[str], values: list[tuple]) -> set[tuple]:
-    """Pivot values that hold at least one kept cell (a handful of labels)."""
-    wanted = functools.reduce(lambda a, b: a | b, [_label_key(col_keys, v) for v in values], F.lit(False))
-    got = cells.where(wanted).select(*col_keys).distinct().limit(len(values) + 1).collect()
-    return {tuple(r) for r in got}
-
-
 # -- saved report definitions ----------------------------------------------------------
 
 SPEC_KEYS = ("rows", "columns", "slicers", "metrics", "where", "having", "sort_by", "topn", "limit", "totals")
