@@ -1,7 +1,8 @@
 """Batch change detection over workbook table-list snapshots (``workbook_events``).
 
 Per (workbook, sheet), each snapshot is compared with the one before it in
-``seq`` order (``lag`` over a window on the sheet): names that appear are
+``seq`` order (:func:`~tidewater.operators.ordering.with_previous`, a
+skew-safe ``lag``): names that appear are
 creations, names that vanish are deletions, and a baseline snapshot only
 sets the known names. The streaming form, which also drops stale snapshots,
 is :mod:`tidewater.streaming.jobs`.
@@ -9,9 +10,10 @@ is :mod:`tidewater.streaming.jobs`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordering import with_previous
 from tidewater.sources.tables import read_table
 from tidewater.streaming.jobs import LOG_SHEET
 
@@ -26,8 +28,9 @@ def _distinct_names(tables: Column) -> Column:
 def snapshot_diff_frame(events: DataFrame, log_sheet: str = LOG_SHEET) -> DataFrame:
     snaps = (events.where((F.col("event") == "Snapshot") & (F.col("sheet") != log_sheet))
              .select("workbook", "sheet", "seq", "is_baseline", _distinct_names(F.col("tables")).alias("cur")))
-    w = Window.partitionBy("workbook", "sheet").orderBy("seq")
-    snaps = snaps.withColumn("prev", F.coalesce(F.lag("cur").over(w), F.array()))
+    # The previous snapshot of the same sheet, found without sending a sheet's rows to one task.
+    snaps = with_previous(snaps, ["workbook", "sheet"], "seq", ["cur"], prefix="prev_")
+    snaps = snaps.withColumn("prev", F.coalesce(F.col("prev_cur"), F.array()))
 
     def names(arr: Column) -> Column:
         return F.transform(arr, lambda x: x["name"])
