@@ -279,16 +279,16 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
         numeric_cols = [label for name, _, label in labelled if name in numeric]
         if spec.sort_by:
             # Pandas-style pivot: a sort on a metric name uses its first column
-            # that holds any cell. Which values hold cells is a one-row
-            # aggregate, joined on a constant key (its size is exactly one row).
-            present = cells.agg(*[F.max(_label_key(col_keys, v).cast("int")).alias(f"_has{i}")
-                                  for i, v in enumerate(values)]).withColumn("_one", F.lit(1))
-            table = table.withColumn("_one", F.lit(1)).join(F.broadcast(present), "_one").drop("_one")
-            for m in metrics:
+            # that holds any cell. Which values hold cells is one scalar
+            # subquery (a struct of flags) that Spark evaluates once.
+            present = cells.agg(F.struct(*[F.max(_label_key(col_keys, v).cast("int")).alias(f"has{i}")
+                                           for i, v in enumerate(values)]).alias("p")).scalar()
+            wanted = {sb.name for sb in spec.sort_by}
+            for m in [m for m in metrics if m.name in wanted]:
                 expr = None
                 for i, v in enumerate(values):
                     label = spec.pivot_label(m.name, [str(x) for x in v])
-                    cond = F.coalesce(F.col(f"_has{i}") == 1, F.lit(False))
+                    cond = F.coalesce(present[f"has{i}"] == 1, F.lit(False))
                     expr = F.when(cond, F.col(label)) if expr is None else expr.when(cond, F.col(label))
                 sort_cols[m.name] = expr
     else:
