@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.tables import work_root
+
 _GRAINS = {
     "d": "day", "day": "day",
     "w": "week", "week": "week",
@@ -265,6 +267,12 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
     metrics = list(spec.metrics) or [count_rows("rows")]
     numeric = {m.name for m in metrics if m.numeric}
     cells = aggregate_cells(df, spec)
+    if spec.totals or (col_keys and spec.sort_by):
+        # The cells feed the ranked rows, the totals and the sort flags. Write
+        # them once to the shared checkpoint folder, so the source is scanned
+        # once and the later stages restart from the cells after a failure.
+        work_root(df.sparkSession)
+        cells = cells.checkpoint(eager=True)
 
     metric_cols: list[str] = []
     sort_cols: dict[str, Column] = {}
