@@ -156,14 +156,19 @@ def url_parts(url) -> dict:
 
 
 def url_breakdown_frame(urls: DataFrame) -> DataFrame:
-    """Count URLs (column ``url``) per origin, directory, file stem and extension."""
+    """Count URLs (column ``url``) per origin, directory, file stem and extension.
+
+    Landing URLs repeat across many report rows, so each distinct URL is
+    counted first (partial aggregation before the shuffle) and parsed once.
+    """
+    distinct = urls.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     p = url_parts("url")
-    parts = urls.where(F.col("url").isNotNull()).select(
-        p["ok"].alias("ok"), p["origin"].alias("origin"), p["directory"].alias("directory"),
+    parts = distinct.select(
+        "n", p["ok"].alias("ok"), p["origin"].alias("origin"), p["directory"].alias("directory"),
         p["file"].alias("file"), p["extension"].alias("extension")).where("ok")
     parts = parts.withColumn("stem", F.expr("left(file, length(file) - length(extension))"))
     return (parts.groupBy("origin", "directory", "stem", "extension")
-            .agg(F.count(F.lit(1)).alias("urls")))
+            .agg(F.sum("n").cast("long").alias("urls")))
 
 
 def url_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
