@@ -1,13 +1,15 @@
-"""Data-quality views of the ad report deliveries (``ad_daily``).
+"""Data-quality and trend views: ad report deliveries, campaign spellings, relevance trends, lead times.
 
-Both are single grouped aggregates with map-side partial aggregation.
+Each is a grouped aggregate with map-side partial aggregation; the one window
+(relevance trend) runs per ad over its weeks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import ad_id, relevance_score, valid_ad_row
 from tidewater.sources.tables import read_table
 
 # A row counts as late when it was loaded this many days or more after its day.
@@ -56,3 +58,41 @@ def campaign_name_variants_frame(ad_daily: DataFrame) -> DataFrame:
 def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns stored under several spellings (outer blanks, letter case) in the ad report."""
     return campaign_name_variants_frame(read_table(spark, data_dir, "ad_daily"))
+
+
+def ad_relevance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and week (Monday start): mean relevance, change from the ad's previous week, falling flag.
+
+    Weeks without a relevance value are left out; an ad's first week has no change.
+    The window runs per ad over its weeks, so its size is bounded by the calendar.
+    """
+    ad = read_table(spark, data_dir, "ad_daily")
+    rows = ad.where(valid_ad_row()).select(
+        ad_id().alias("ad_id"), F.date_trunc("week", F.col("day").cast("timestamp_ntz")).cast("date").alias("week"),
+        relevance_score("ad_relevance").cast("double").alias("rel"))
+    weekly = rows.groupBy("ad_id", "week").agg(F.avg("rel").alias("avg_relevance"),
+                                               F.count("rel").alias("scored_rows"))
+    weekly = weekly.where(F.col("avg_relevance").isNotNull())
+    prev = F.lag("avg_relevance").over(Window.partitionBy("ad_id").orderBy("week"))
+    return (weekly.withColumn("change", F.col("avg_relevance") - prev)
+            .withColumn("falling", F.coalesce(F.col("change") < 0, F.lit(False))))
+
+
+def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and start month: bookings, and days from a booking's first fetch to its start.
+
+    A booking's start is that of its newest fetch; its first fetch is the
+    earliest ``fetched_at`` of any of its versions (one aggregate per id).
+    """
+    b = read_table(spark, data_dir, "bookings")
+    per_id = b.groupBy("id").agg(
+        F.max_by(F.struct("service_id", "start_datetime"), "fetched_at").alias("cur"),
+        F.min("fetched_at").alias("first_fetch"))
+    lead = per_id.select(
+        F.col("cur.service_id").alias("service_id"),
+        F.trunc(F.col("cur.start_datetime").cast("date"), "MM").alias("month"),
+        F.datediff(F.col("cur.start_datetime").cast("date"), F.col("first_fetch").cast("date")).alias("lead_days"))
+    return lead.groupBy("service_id", "month").agg(
+        F.count(F.lit(1)).alias("bookings"), F.avg("lead_days").alias("avg_lead_days"),
+        F.min("lead_days").alias("min_lead_days"), F.max("lead_days").alias("max_lead_days"),
+        F.count_if(F.col("lead_days") <= 7).alias("within_week"))
