@@ -66,10 +66,9 @@ def _pivot_output(report: DataFrame) -> DataFrame:
           for c in metric_cols])
 
 
-def campaign_pivot_report_frame(ad_daily: DataFrame, having: str | None = "ctr >= 0.15 AND clicks >= 100",
-                                topn: int = 10) -> DataFrame:
-    """Monthly campaign-by-device report with a cell filter, top ``topn`` per month and totals."""
-    spec = ReportSpec(
+def campaign_pivot_spec(having: str | None = "ctr >= 0.15 AND clicks >= 100", topn: int = 10) -> ReportSpec:
+    """Campaigns by device per month, ranked by CTR then clicks, with totals."""
+    return ReportSpec(
         rows=[Dimension("campaign")],
         columns=[Dimension("device")],
         slicers=[Dimension("day", "month", alias="month")],
@@ -82,7 +81,12 @@ def campaign_pivot_report_frame(ad_daily: DataFrame, having: str | None = "ctr >
         pivot_values=[(d,) for d in DEVICES],
         pivot_label=_snake_label,
     )
-    return _pivot_output(run_report(ad_daily, spec))
+
+
+def campaign_pivot_report_frame(ad_daily: DataFrame, having: str | None = "ctr >= 0.15 AND clicks >= 100",
+                                topn: int = 10) -> DataFrame:
+    """Monthly campaign-by-device report with a cell filter, top ``topn`` per month and totals."""
+    return _pivot_output(run_report(ad_daily, campaign_pivot_spec(having, topn)))
 
 
 def campaign_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
