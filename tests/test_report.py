@@ -147,3 +147,14 @@ def test_week_grain_starts_on_monday(spark):
     spec = ReportSpec(rows=[Dimension("d", "w", alias="week")])
     got = sorted((r["week"], r["rows"]) for r in run_report(df, spec).collect() if r["week"] is not None)
     assert got == [(datetime.date(2025, 12, 29), 1), (datetime.date(2026, 1, 5), 1)]
+
+
+def test_single_slice(demo):
+    from tidewater.operators.report import single_slice
+    spec = ReportSpec(rows=[Dimension("Campaign")], slicers=[Dimension("Date", "y", alias="year")],
+                      metrics=[total_of("Clicks", "clicks")])
+    assert single_slice(run_report(demo, spec), ["year"]).count() == 2
+    monthly = ReportSpec(rows=[Dimension("Campaign")], slicers=[Dimension("Date", "m", alias="month")],
+                         metrics=[total_of("Clicks", "clicks")])
+    with pytest.raises(ValueError):
+        single_slice(run_report(demo, monthly), ["month"])

@@ -344,6 +344,17 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
     return result
 
 
+def single_slice(report: DataFrame, slicers: Sequence[str]) -> DataFrame:
+    """The report itself when it holds exactly one slice; an error otherwise.
+
+    Only the first two distinct slicer tuples are looked up.
+    """
+    n = report.select(*slicers).distinct().limit(2).count() if slicers else 1
+    if n != 1:
+        raise ValueError(f"expected exactly one slice, found {'none' if n == 0 else 'several'}")
+    return report
+
+
 # -- saved report definitions ----------------------------------------------------------
 
 SPEC_KEYS = ("rows", "columns", "slicers", "metrics", "where", "having", "sort_by", "topn", "limit", "totals")

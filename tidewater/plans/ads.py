@@ -176,3 +176,40 @@ def url_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "site_pages").select(F.col("url"))
     ads = read_table(spark, data_dir, "ad_daily").select(F.col("final_url").alias("url"))
     return url_breakdown_frame(pages.unionByName(ads))
+
+
+# Sort keys for ranking ads: text keys in locale (UNICODE collation) order, scores best first.
+RANK_TEXT_KEYS = {"campaign": "campaign", "ad_group": "ad_group", "headline": "first_headline"}
+RANK_SCORE_KEYS = ("avg_qs", "avg_relevance", "latest_qs", "latest_relevance")
+
+
+def rank_ads_frame(ad_daily: DataFrame, by: str = "avg_qs") -> DataFrame:
+    """All ads with a 1-based position by one key; ties by ad id.
+
+    Text keys (campaign, ad group, first headline) sort in UNICODE collation
+    order, ascending; score keys sort descending.
+    """
+    summary = ad_quality_summary_frame(ad_daily)
+    creatives = ad_creatives_frame(ad_daily).select(
+        "ad_id", "campaign", "ad_group", F.try_element_at("headlines", F.lit(1)).alias("first_headline"))
+    ads = summary.join(creatives, "ad_id")
+    if by in RANK_TEXT_KEYS:
+        key = F.collate(F.coalesce(F.col(RANK_TEXT_KEYS[by]), F.lit("")), "UNICODE").asc()
+    elif by in RANK_SCORE_KEYS:
+        key = F.col(by).desc()
+    else:
+        raise ValueError(f"unknown ranking key {by!r}")
+    return with_global_position(ads, [key, F.col("ad_id").asc()])
+
+
+def ad_series_frame(ad_daily: DataFrame, ad: str) -> DataFrame:
+    """One ad's (day, score, relevance) in day order; a score of 0 or a missing one is NULL.
+
+    Several rows on one day keep the one with the greatest ``row_id``.
+    """
+    rows = valid_ad_rows(ad_daily).where(F.col("ad_id") == ad)
+    per_day = rows.groupBy("day").agg(
+        F.max_by(F.struct("quality_score", "ad_relevance"), "row_id").alias("r"))
+    qs = leading_number("r.quality_score")
+    return per_day.select("day", F.when(qs != 0, qs).alias("qs"),
+                          relevance_score("r.ad_relevance").cast("int").alias("relevance")).orderBy("day")
