@@ -109,7 +109,7 @@ def aligned_ad_series_frame(ad_daily: DataFrame, campaign: str, account_id: int)
     lo, hi = span["lo"], span["hi"]
     grid = (rows.select("ad_id").distinct()
             .select("ad_id", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("day")))
-    # The day table holds at most one row per calendar day of the span.
+    # The day table holds at most one row per calendar day of the span [lo, hi].
     grid = grid.join(F.broadcast(days), "day", "left_semi")
     qs = leading_number("r.quality_score")
     return (grid.join(per_day, ["ad_id", "day"], "left")

@@ -150,8 +150,7 @@ def read_editor_exports(spark: SparkSession, paths: str | Sequence[str],
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
                    F.monotonically_increasing_id().alias("_seq"))
     firsts = df.groupBy("file_name").agg(F.min("_seq").alias("_first"))
-    # One row per file: bounded by the number of files read.
-    out = df.join(F.broadcast(firsts), "file_name").withColumn("line_no", F.col("_seq") - F.col("_first") + 2)
+    out = df.join(firsts, "file_name").withColumn("line_no", F.col("_seq") - F.col("_first") + 2)
     return out.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "file_modified",
                       "line_no", *header.values())
 
