@@ -47,3 +47,13 @@ def test_booking_upsert_reloading_changes_nothing(spark, data_root, scratch):
     again = sorted(map(tuple, ingest.bookings_table(spark, table).collect()))
     assert merged == again
     assert merged == sorted(map(tuple, ingest.latest_bookings(b).select(*ingest.SNAPSHOT_COLUMNS, "versions").collect()))
+
+
+def test_group_position_equals_row_number(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 4).alias("g"), F.when(F.col("id") % 7 == 0, None)
+                                     .otherwise(F.col("id") % 5).alias("h"), "id")
+    from tidewater.operators.ordering import with_group_position
+    got = with_group_position(df, ["h"], [F.col("g").desc(), F.col("id")])
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("h").orderBy(F.col("g").desc(), "id")))
+    assert sorted(map(tuple, got.select("id", "position").collect())) == \
+        sorted(map(tuple, want.select("id", "position").collect()))

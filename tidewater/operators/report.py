@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.ordering import with_group_position
 from tidewater.sources.tables import work_root
 
 _GRAINS = {
@@ -318,11 +319,13 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
     cut = [n for n in (spec.topn, spec.limit) if n is not None]
     k = min(cut) if cut else None
     details = table.withColumn("is_total", F.lit(False))
-    if order:
+    if order and k is not None:
+        # A top-N cut: Spark keeps each task's first k rows per slice before the shuffle.
         w = Window.partitionBy(*slice_keys).orderBy(*order) if slice_keys else Window.orderBy(*order)
-        details = details.withColumn("position", F.row_number().over(w))
-        if k is not None:
-            details = details.where(F.col("position") <= k)
+        details = details.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    elif order:
+        # Every row is ranked: number them without sorting a whole slice in one task.
+        details = with_group_position(details, slice_keys, order)
     else:
         details = details.withColumn("position", F.lit(None).cast("int"))
 
