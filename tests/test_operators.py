@@ -57,3 +57,17 @@ def test_group_position_equals_row_number(spark):
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("h").orderBy(F.col("g").desc(), "id")))
     assert sorted(map(tuple, got.select("id", "position").collect())) == \
         sorted(map(tuple, want.select("id", "position").collect()))
+
+
+def test_previous_row_equals_lag_on_wide_rows(spark, data_root):
+    # Wide rows (arrays of structs) make pruned and unpruned branches differ in size;
+    # the numbering must still be one and the same for both sides of the join.
+    from tidewater.operators.ordering import with_previous
+    ev = spark.read.parquet(f"{data_root}/sf0.1/workbook_events.parquet").where("event = 'Snapshot'")
+    snaps = ev.select("workbook", "sheet", "seq", "tables")
+    got = with_previous(snaps, ["workbook", "sheet"], "seq", ["tables"], prefix="prev_")
+    want = snaps.withColumn("prev_tables", F.lag("tables").over(Window.partitionBy("workbook", "sheet").orderBy("seq")))
+    a = got.select("seq", F.to_json("prev_tables").alias("p"))
+    b = want.select("seq", F.to_json("prev_tables").alias("p"))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
