@@ -35,8 +35,11 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="tidewater-")
-    spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+    except Exception:
+        pass  # sessions without a SparkContext read the setting above
     return local
 
 
