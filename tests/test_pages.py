@@ -176,3 +176,14 @@ def test_json_key_audit_matches_direct_walk(spark, data_root):
         expected |= {(r["id"], p) for k, p in json_paths(doc) if "token" in k.lower()}
     got = {tuple(r) for r in audits.json_key_audit_frame(spark, patrons).collect()}
     assert got == expected
+
+
+def test_json_key_audit_walks_deep_documents(spark):
+    # A made-up profile nested 150 levels deep, with a token key at the bottom.
+    doc = "1"
+    for i in range(150):
+        doc = '{"k%d": %s}' % (i, doc)
+    doc = doc.replace('"k0"', '"api_token"')
+    patrons = spark.createDataFrame([(1, doc), (2, None), (3, "{not json")], "id long, profile_json string")
+    got = audits.json_key_audit_frame(spark, patrons).collect()
+    assert len(got) == 1 and got[0]["path"].endswith(".api_token") and got[0]["path"].count(".") == 150

@@ -25,9 +25,11 @@ def sensitive_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Walks parsed JSON one level per recursion step: an object yields its keys, an
-# array its positions. The recursion stops where a value is neither.
+# array its positions. The recursion stops where a value is neither. JSON text
+# nests at most 1000 levels deep before the parser rejects it, so the walk
+# never needs more steps than that.
 _KEY_PATHS = """
-WITH RECURSIVE walk(id, path, last_key, v) AS (
+WITH RECURSIVE walk(id, path, last_key, v) MAX RECURSION LEVEL 1000 AS (
   SELECT id, '{root}', CAST(NULL AS STRING), doc FROM (SELECT id, try_parse_json({column}) AS doc FROM {{docs}})
   WHERE doc IS NOT NULL
   UNION ALL
