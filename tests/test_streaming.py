@@ -126,3 +126,24 @@ def test_change_log_stream_equals_batch(spark, data_root, scratch):
     assert feed.where(F.col("event").isin("Edit", "NewSheet")).count() == edits.count()
     assert set(r[0] for r in feed.select("event").distinct().collect()) <= {"Edit", "NewSheet", "TableCreated",
                                                                             "TableDeleted"}
+
+
+def test_compacted_totals_read_the_same(spark, data_root, scratch):
+    ad = spark.read.parquet(f"{data_root}/sf0.001/ad_daily.parquet")
+    staged = land_in_parts(ad, scratch, 4)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    arrive(staged[:2], landing)
+    jobs.run_ad_daily_totals(spark, landing, out, ck, max_files_per_trigger=1)
+    before = normalize_rows(jobs.ad_daily_totals_table(spark, out).collect())
+    assert jobs.compact_ad_daily_totals(spark, out) is not None
+    assert normalize_rows(jobs.ad_daily_totals_table(spark, out).collect()) == before
+    for i, path in enumerate(staged[2:]):
+        for name in sorted(os.listdir(path)):
+            if name.endswith(".parquet"):
+                os.link(f"{path}/{name}", f"{landing}/late-{i}-{name}")
+    jobs.run_ad_daily_totals(spark, landing, out, ck, max_files_per_trigger=1)
+    got = jobs.ad_daily_totals_table(spark, out)
+    want = ad.groupBy("account_id", "campaign", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
+    assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())

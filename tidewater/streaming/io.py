@@ -14,6 +14,7 @@ current table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,21 +62,64 @@ def batch_folder_writer(path: str):
     return write
 
 
+def _list_dirs(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
+    """``{n: complete}`` for sub-folders ``<prefix>n`` of ``path``; complete means ``_SUCCESS`` is there."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out[int(name[len(prefix):])] = done
+    return out
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`batch_folder_writer`, with their ``batch_id``."""
+    """All rows written by :func:`batch_folder_writer`, with their ``batch_id``.
+
+    When a compacted snapshot exists (see :func:`compact_batches`), the newest
+    complete one is read together with the batches written after it.
+    """
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
-    if not _exists(spark, path):
+    path = path.rstrip("/")
+    compacted = [n for n, done in _list_dirs(spark, path, "compacted=").items() if done]
+    since = max(compacted) if compacted else -1
+    batches = sorted(n for n in _list_dirs(spark, path, "batch_id=") if n > since)
+    parts = []
+    if compacted:
+        parts.append(spark.read.schema(full).parquet(f"{path}/compacted={since}"))
+    if batches:
+        parts.append(spark.read.schema(full).option("basePath", path)
+                     .parquet(*[f"{path}/batch_id={n}" for n in batches]))
+    if not parts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(n.startswith("batch_id=") for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*"))) > 0
+def compact_batches(spark: SparkSession, path: str, schema: StructType,
+                    resolve: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
+    """Write the resolved output so far as one snapshot ``compacted=N`` (N: newest batch).
+
+    ``resolve`` turns all rows (with ``batch_id``) into the rows worth keeping,
+    for example the newest row per key; by default every row is kept. Readers
+    then skip the batch folders up to N. Nothing is deleted: older folders stay
+    for whoever owns them.
+    """
+    rows = read_batches(spark, path, schema)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    kept = resolve(rows) if resolve else rows
+    kept.withColumn("batch_id", F.lit(newest).cast("long")).write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}/compacted={newest}")
+    return newest
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -24,7 +24,13 @@ from tidewater.operators.latest import latest_by_key
 from tidewater.plans import logs
 from tidewater.plans.bookings import booking_snapshot_frame
 from tidewater.sources.tables import new_work_dir, read_table
-from tidewater.streaming.io import batch_folder_writer, read_batches, read_stream, run_available
+from tidewater.streaming.io import (
+    batch_folder_writer,
+    compact_batches,
+    read_batches,
+    read_stream,
+    run_available,
+)
 
 
 def _start(df: DataFrame, output: str, checkpoint: str, mode: str, trigger: dict | None):
@@ -231,6 +237,12 @@ def ad_daily_totals_table(spark: SparkSession, output: str) -> DataFrame:
     return latest_by_key(log, list(AD_TOTAL_KEYS), "batch_id").drop("batch_id")
 
 
+def compact_ad_daily_totals(spark: SparkSession, output: str) -> int | None:
+    """Fold the written batches into one snapshot of current totals (newest row per key)."""
+    return compact_batches(spark, output, StructType.fromDDL(AD_TOTALS_SCHEMA),
+                           lambda rows: latest_by_key(rows, list(AD_TOTAL_KEYS), "batch_id"))
+
+
 def stream_ad_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per account and campaign from a checkpointed stream of report rows."""
     work = new_work_dir(spark, "ad-totals")
