@@ -147,3 +147,18 @@ def test_compacted_totals_read_the_same(spark, data_root, scratch):
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"),
         F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
     assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())
+
+
+def test_compacted_booking_versions_read_the_same(spark, data_root, scratch):
+    b = spark.read.parquet(f"{data_root}/sf0.001/bookings.parquet")
+    staged = land_in_parts(b, scratch, 3, order=F.col("fetched_at").desc())
+    arrive(staged[:2], f"{scratch}/landing")
+    jobs.run_booking_upsert(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    assert jobs.compact_booking_upsert(spark, f"{scratch}/out") is not None
+    for name in sorted(os.listdir(staged[2])):
+        if name.endswith(".parquet"):
+            os.link(f"{staged[2]}/{name}", f"{scratch}/landing/late-{name}")
+    jobs.run_booking_upsert(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    got = jobs.booking_upsert_table(spark, f"{scratch}/out")
+    want = latest_bookings(b)
+    assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())

@@ -276,6 +276,12 @@ def booking_upsert_table(spark: SparkSession, output: str) -> DataFrame:
     return booking_snapshot_frame(log)
 
 
+def compact_booking_upsert(spark: SparkSession, output: str) -> int | None:
+    """Fold the written versions into one snapshot: per id, one row per distinct fetch time."""
+    return compact_batches(spark, output, StructType.fromDDL(BOOKING_SCHEMA),
+                           lambda rows: rows.dropDuplicates(["id", "fetched_at"]))
+
+
 def stream_booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bookings table maintained from a checkpointed stream of fetched versions."""
     work = new_work_dir(spark, "booking-upsert")
@@ -318,6 +324,12 @@ def redemptions_table(spark: SparkSession, output: str, codes: DataFrame) -> Dat
     return redeemed_codes(codes, uses)
 
 
+def compact_redemptions(spark: SparkSession, output: str) -> int | None:
+    """Fold the written use counts into one snapshot (newest count per code)."""
+    return compact_batches(spark, output, StructType.fromDDL(USES_SCHEMA),
+                           lambda rows: latest_by_key(rows, "promo_code_id", "batch_id"))
+
+
 def stream_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promo code counts lowered by a checkpointed stream of bookings that use them."""
     work = new_work_dir(spark, "redemptions")
