@@ -50,6 +50,7 @@ def test_ad_report_tsv_reads_and_corrupt_file_fails(spark, scratch):
         ("2026-01-02", "7", 15), ("2026-01-03", "--", 15)]
     bad = f"{scratch}/bad"
     os.makedirs(bad)
+    # A deliberately corrupted line, made up for the test: an unclosed quote.
     write(f"{bad}/report.tsv", "Ad report\nAll time\n" + header + ad_line("2026-01-02", "Brand") + 'x\t"broken\n')
     with pytest.raises(Exception):
         text_files.read_ad_report_tsv(spark, bad).collect()
