@@ -28,3 +28,11 @@ def test_ad_series_matches_aligned_rows(spark, data_root):
     assert sorted(w for w in want if w[0] in have_rows) == got
     with pytest.raises(ValueError):
         ads.rank_ads_frame(ad, "nope")
+
+
+def test_ad_search_within_one_campaign(spark, data_root):
+    ad = spark.read.parquet(f"{data_root}/sf0.01/ad_daily.parquet")
+    everywhere = ads.ad_search_frame(ad, "gift").collect()
+    one = ads.HOT_BRAND_CAMPAIGN
+    within = ads.ad_search_frame(ad, "GIFT", campaign=one).collect()
+    assert sorted(r["ad_id"] for r in within) == sorted(r["ad_id"] for r in everywhere if r["campaign"] == one)

@@ -76,9 +76,14 @@ def ad_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("ad_id", F.col("position").cast("int").alias("position"), "avg_qs")
 
 
-def ad_search_frame(ad_daily: DataFrame, term: str) -> DataFrame:
-    """Ads whose creative text (URL, headlines, descriptions, campaign, group) contains ``term``, any case."""
+def ad_search_frame(ad_daily: DataFrame, term: str, campaign: str | None = None) -> DataFrame:
+    """Ads whose creative text (URL, headlines, descriptions, campaign, group) contains ``term``, any case.
+
+    With ``campaign``, only that campaign's ads are searched.
+    """
     creatives = ad_creatives_frame(ad_daily)
+    if campaign is not None:
+        creatives = creatives.where(F.col("campaign") == campaign)
     text = F.concat_ws(" ", "final_url", F.array_join("headlines", " "),
                        F.array_join("descriptions", " "), "campaign", "ad_group")
     return (creatives.where(F.lower(text).contains(term.lower()))
