@@ -1,0 +1,18 @@
+"""Intermediate tables of a job, written to the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tidewater.sources.tables import new_work_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage: later stages and lost executors start from the
+    files, not from the computation behind them.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
