@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import connected_components
+from tidewater.llm.components import Merger, connected_components, deal_groups, whole_groups
 from tidewater.llm.storage import written
 from tidewater.llm.text_blocks import TextBlock, map_texts, ranges
 from tidewater.sources.tables import read_table
@@ -58,27 +58,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "bits")
 
 
-class Merger:
-    """Groups of array positions, joined by pairs; ``parent`` leads to each group's smallest position."""
-
-    def __init__(self, n: int):
-        self.parent = np.arange(n)
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        while True:
-            a, b = self.parent[a], self.parent[b]
-            apart = a != b
-            if not apart.any():
-                return
-            a, b = a[apart], b[apart]
-            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
-            while True:
-                up = self.parent[self.parent]
-                if (up == self.parent).all():
-                    break
-                self.parent = up
-
-
 def trie_links(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bits: int) -> np.ndarray:
     """Link values of one group ``[start, end)`` that differ in at most ``max_bits`` bits.
 
@@ -130,49 +109,24 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GRO
     dealt to parts, and every pair of its parts is joined in a task of its own.
     """
     n_bands = max_bits + 1
-    width = -(-64 // n_bands)
+    edges = [64 * i // n_bands for i in range(n_bands + 1)]
     band = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("band"),
-                 F.shiftrightunsigned("bits", i * width).bitwiseAND((1 << min(width, 64 - i * width)) - 1 if min(width, 64 - i * width) < 64 else -1).alias("value"))
-        for i in range(n_bands)])).alias("key")
-    rows = marks.select("bits", "node", band).select("bits", "node", "key.*")
-    large = (rows.groupBy("band", "value").count().where(F.col("count") > group_rows)
-             .select("band", "value", F.ceil(F.col("count") / group_rows).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int")
-    dealt = (rows.join(large, ["band", "value"], "left")
-             .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("band", "value", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "bits", "node"))
-    key = ["band", "value", "p", "q"]
-
-    def links(keys: np.ndarray, bits: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((bits, keys))
-        keys, bits, nodes = keys[order], bits[order], nodes[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        parent = trie_links(bits, starts, np.concatenate([starts[1:], [len(keys)]]), max_bits)
-        linked = np.flatnonzero(parent != np.arange(len(parent)))
-        return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[parent[linked]])], names=["a", "b"])
+        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned(F.shiftleft("bits", 64 - high), 64 - high + low).alias("value"))
+        for i, (low, high) in enumerate(zip(edges, edges[1:]))])).alias("key")
+    dealt = deal_groups(marks.select("bits", "node", band).select("bits", "node", "key.*"), ["band", "value"], "bits", group_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, size = [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            kept.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)])
-            size += batch.num_rows
-            if size < 2 * group_rows:
-                continue
-            keys, bits, nodes = (np.concatenate(x) for x in zip(*kept, strict=True))
-            last = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
-            kept, size = [[keys[last:], bits[last:], nodes[last:]]], len(keys) - last
-            if last:
-                yield links(keys[:last], bits[:last].view(np.uint64), nodes[:last])
-        if kept:
-            keys, bits, nodes = (np.concatenate(x) for x in zip(*kept, strict=True))
-            yield links(keys, bits.view(np.uint64), nodes)
-
-    return (dealt.select(F.xxhash64(*key).alias("key"), "bits", "node").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(run, "a long, b long"))
+        for table in whole_groups(batches, 2 * group_rows):
+            groups, bits, nodes = (table.column(i).to_numpy() for i in range(3))
+            bits = bits.view(np.uint64)
+            order = np.lexsort((bits, groups))
+            groups, bits, nodes = groups[order], bits[order], nodes[order]
+            starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+            parent = trie_links(bits, starts, np.append(starts[1:], len(groups)), max_bits)
+            linked = np.flatnonzero(parent != np.arange(len(parent)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[parent[linked]])], names=["a", "b"])
+
+    return dealt.select("group", "bits", "node").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -119,19 +119,21 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, counts)
 
 
-def map_texts(docs: DataFrame, keep: Sequence[str], compute: Callable[[TextBlock], Sequence], schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, keep: Sequence[str], compute: Callable[..., Sequence], schema: str, *more: str) -> DataFrame:
     """Columns computed from whole texts, beside a struct ``row`` of the columns in ``keep``.
 
-    ``compute`` gets a block and returns one array per column of ``schema``,
-    with a value for each text. Rows stay where they are: nothing is shuffled.
+    ``compute`` gets a block, and the values of the columns ``more`` for its
+    texts; it returns one array per column of ``schema``, with a value for each
+    text. Rows stay where they are: nothing is shuffled.
     """
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").cast("string"))
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").cast("string"), *more)
     names = ["row", *(part.split()[0] for part in schema.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(block)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.rows), *columns], names=names)
+                rows = [batch.column(i).slice(block.first_row, block.rows) for i in (0, *range(2, batch.num_columns))]
+                columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(block, *rows[1:])]
+                yield pa.RecordBatch.from_arrays([rows[0], *columns], names=names)
 
     return source.mapInArrow(run, f"row {source.schema['row'].dataType.simpleString()}, {schema}")

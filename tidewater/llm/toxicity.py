@@ -167,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
         first = number[block.bounds[:-1]] if len(block.data) else np.zeros(block.rows, np.int64)
         # Texts begin a sentence each; an empty text shares its number with none that has words.
         owner = np.searchsorted(first, found, "right") - 1
-        scores = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(chances, 1 - 1e-12)), block.rows))
+        scores = 1 - np.exp(np.bincount(owner, np.log1p(-np.minimum(chances, 1 - 1e-12)), block.rows))
         found, chances, owner = (x[chances >= 0.5] for x in (found, chances, owner))
         points = block.positions()
         at = np.searchsorted(number, found), np.searchsorted(number, found, "right")
