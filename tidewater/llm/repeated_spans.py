@@ -68,8 +68,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def parse(block: TextBlock) -> list[pa.Array]:
         first, n, trigger = phrases(block, length)
-        owner = block.bounds[np.searchsorted(block.bounds, first, "right") - 1]
-        return _lists(block, first, (first - owner).astype(np.int32), n.astype(np.int32), block.hashes(trigger, trigger + half).view(np.int64),
+        base = block.bounds[np.searchsorted(block.bounds, first, "right") - 1]
+        return _lists(block, first, (first - base).astype(np.int32), n.astype(np.int32), block.hashes(trigger, trigger + half).view(np.int64),
                       block.hashes(first, first + n - 1 + length).view(np.int64))
 
     parsed = (map_texts(docs, ["key"], parse, "start array<int>, n array<int>, half array<long>, context array<long>")
@@ -85,17 +85,19 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def spell(block: TextBlock, shown: pa.Array) -> list[pa.Array]:
         flat, counts = shown.flatten(), shown.value_lengths().to_numpy()
-        first = flat.field(0).to_numpy() + np.repeat(block.bounds[:-1], counts)
-        n, is_open = flat.field(1).to_numpy(), flat.field(2).to_numpy(zero_copy_only=False)
+        first, n = flat.field(0).to_numpy() + np.repeat(block.bounds[:-1], counts), flat.field(1).to_numpy()
         places = ranges(first, n)
-        owner = np.repeat(np.repeat(block.bounds[:-1], counts), n)
-        return _lists(block, places, (places - owner).astype(np.int32), block.hashes(places, places + length).view(np.int64), np.repeat(is_open, n))
-
-    single = written(map_texts(docs.join(shown, "key"), ["key"], spell, "start array<int>, string array<long>, open array<boolean>", "shown")
-                     .select("row.key", F.explode(F.arrays_zip("start", "string", "open")).alias("p")).select("key", "p.*"), "strings")
-    twice = single.groupBy("string").count().where("count > 1").select("string")
+        strings = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(block.hashes(places, places + length).view(np.int64)))
+        runs = pa.StructArray.from_arrays([flat.field(0), flat.field(2), strings], ["start", "open", "strings"])
+        return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), runs)]
+
+    single = written(map_texts(docs.join(shown, "key"), ["key"], spell, "runs array<struct<start:int,open:boolean,strings:array<bigint>>>", "shown")
+                     .select("row.key", F.explode("runs").alias("r")).select("key", "r.*"), "strings")
+    twice = single.select(F.explode("strings").alias("string")).groupBy("string").count().where("count > 1").select("string")
+    opened = (single.where("open").select("key", "start", F.posexplode("strings").alias("at", "string"))
+              .select("key", (F.col("start") + F.col("at")).alias("start"), "string"))
     return (known.join(contexts.where("copies > 1").select("half", "context"), ["half", "context"], "left_semi").select("key", "start", "n")
-            .union(single.where("open").join(twice, "string", "left_semi").select("key", "start", F.lit(1))))
+            .union(opened.join(twice, "string", "left_semi").select("key", "start", F.lit(1))))
 
 
 def cut_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> DataFrame:
