@@ -67,7 +67,7 @@ class WordEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, part, part_start, ids`` in ascending ``doc_id`` order.
+    """``doc_id, part, part_start, n_tokens, ids`` in ascending ``doc_id`` order.
 
     ``ids`` are the token ids of the whole text and ``end_id``; ``part`` numbers
     the sorted partitions, and ``part_start`` counts the ids before the document
@@ -90,11 +90,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID)
                                                pa.array(np.frombuffer(b"".join(coded), "<u4").astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, block.rows), pa.array(np.full(block.rows, part, np.int32)),
-                     pa.array(start + ends - counts), ids], names=["doc_id", "part", "part_start", "ids"])
+                     pa.array(start + ends - counts), pa.array(counts.astype(np.int32)), ids], names=["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start += int(ends[-1])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id").mapInArrow(run, "doc_id long, part int, part_start long, ids array<int>"))
+            .sortWithinPartitions("doc_id").mapInArrow(run, "doc_id long, part int, part_start long, n_tokens int, ids array<int>"))
 
 
 def write_token_files(encoded: DataFrame, path: str) -> None:
@@ -111,10 +111,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of token files; ``start`` counts the ids of all documents before."""
     rows = spark.read.orc(path)
     # One row for each part of the files.
-    sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("size"))
+    sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("size"))
     before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     return (rows.join(F.broadcast(before), "part")
-            .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.size("ids").cast("long").alias("n_tokens"), "ids"))
+            .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("long"), "ids"))
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

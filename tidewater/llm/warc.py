@@ -58,7 +58,7 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES
     written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
              .withColumns({"digest": payload_digest(F.col("html")), "place": F.coalesce("page_id", F.lit((1 << 63) - 1)),
-                           "short": F.octet_length("html") < min_revisit_bytes}))
+                           "short": F.octet_length("html") < min_revisit_bytes if min_revisit_bytes > 0 else F.lit(False)}))
     heads = pages.where("not short").select("page_id", "url", "digest", "place")
     firsts = heads.groupBy("digest").agg(F.min("place").alias("first"))
     holders = (pages.where("not short").join(firsts.withColumn("place", F.col("first")), ["digest", "place"])
@@ -69,9 +69,10 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.octet_length("html").cast("string"), F.lit(_END), F.col("html"))
     kind = F.lit("Content-Type: application/http; msgtype=response")
-    return (holders.where("copy = 1").select(_record("response", _record_id(F.col("first")), answer, written_at, kind).alias("record"))
-            .union(pages.where("short").select(_record("response", new_id, answer, written_at, kind)))
-            .union(revisits.select(_record("revisit", new_id, F.lit(""), written_at, F.lit(f"WARC-Profile: {_PROFILE}"),
+    stored = holders.where("copy = 1").select(_record("response", _record_id(F.col("first")), answer, written_at, kind).alias("record"))
+    if min_revisit_bytes > 0:
+        stored = stored.union(pages.where("short").select(_record("response", new_id, answer, written_at, kind)))
+    return (stored.union(revisits.select(_record("revisit", new_id, F.lit(""), written_at, F.lit(f"WARC-Profile: {_PROFILE}"),
                                            F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("first")))))))
 
 
