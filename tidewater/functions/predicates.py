@@ -101,7 +101,7 @@ def like(x: ColumnOrName, pattern, case_insensitive: bool = False) -> Column:
     if isinstance(pattern, str):
         p = F.lit(pattern.replace("\\", "\\\\"))
     else:
-        p = F.regexp_replace(pattern, r"\\\\", r"\\\\\\\\")
+        p = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
     m = F.ilike(c, p) if case_insensitive else F.like(c, p)
     return _present(c, p) & m
 

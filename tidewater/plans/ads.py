@@ -138,7 +138,7 @@ def distinct_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- URLs ---------------------------------------------------------------------
 
-_URL = r"^(?i)(https?)://([^/?#:@]+)(?::(\d*))?([^?#]*)"
+_URL = r"^(?i)(https?)://(?:[^/?#]*@)?([^/?#:@]+)(?::(\d*))?([^?#]*)"
 
 
 def url_parts(url) -> dict:

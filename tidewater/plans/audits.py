@@ -27,7 +27,8 @@ def sensitive_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Walks parsed JSON one level per recursion step: an object yields its keys, an
 # array its positions. The recursion stops where a value is neither. JSON text
 # nests at most 1000 levels deep before the parser rejects it, so the walk
-# never needs more steps than that.
+# never needs more steps than that. LIMIT ALL lifts the limit on the number of
+# rows that a recursive query has by default.
 _KEY_PATHS = """
 WITH RECURSIVE walk(id, path, last_key, v) MAX RECURSION LEVEL 1000 AS (
   SELECT id, '{root}', CAST(NULL AS STRING), doc FROM (SELECT id, try_parse_json({column}) AS doc FROM {{docs}})
@@ -37,7 +38,7 @@ WITH RECURSIVE walk(id, path, last_key, v) MAX RECURSION LEVEL 1000 AS (
          e.value
   FROM walk w, LATERAL variant_explode(w.v) AS e
 )
-SELECT id, path, last_key FROM walk WHERE last_key IS NOT NULL
+SELECT id, path, last_key FROM walk WHERE last_key IS NOT NULL LIMIT ALL
 """
 
 

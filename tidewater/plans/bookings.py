@@ -74,7 +74,7 @@ def booking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     refs = (cur.select(F.col("code").alias("reference"))
             .unionByName(cur.select(F.col("id").cast("string").alias("reference")))
             .where(F.col("reference").isNotNull()).distinct())
-    is_digits = F.col("reference").rlike("^[0-9]+$")
+    is_digits = F.col("reference").rlike(r"^[0-9]+\z")
     by_id = (refs.where(is_digits).withColumn("_id", F.col("reference").try_cast("bigint"))
              .join(cur.select(F.col("id").alias("_id"), F.col("id").alias("booking_id")), "_id", "left")
              .select("reference", "booking_id"))

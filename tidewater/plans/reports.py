@@ -8,6 +8,8 @@ campaign (a tenth of all rows) costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +68,8 @@ def _pivot_output(report: DataFrame) -> DataFrame:
           for c in metric_cols])
 
 
-def campaign_pivot_spec(having: str | None = "ctr >= 0.15 AND clicks >= 100", topn: int = 10) -> ReportSpec:
+def campaign_pivot_spec(having: str | None = "ctr >= 0.15 AND clicks >= 100", topn: int = 10,
+                        sort_by: Sequence[str] = ("ctr", "clicks")) -> ReportSpec:
     """Campaigns by device per month, ranked by CTR then clicks, with totals."""
     return ReportSpec(
         rows=[Dimension("campaign")],
@@ -75,7 +78,7 @@ def campaign_pivot_spec(having: str | None = "ctr >= 0.15 AND clicks >= 100", to
         metrics=campaign_device_metrics(),
         where=campaign_device_filter(),
         having=having,
-        sort_by=[SortBy("ctr"), SortBy("clicks")],
+        sort_by=[SortBy(name) for name in sort_by],
         topn=topn,
         totals=True,
         pivot_values=[(d,) for d in DEVICES],
@@ -84,9 +87,9 @@ def campaign_pivot_spec(having: str | None = "ctr >= 0.15 AND clicks >= 100", to
 
 
 def campaign_pivot_report_frame(ad_daily: DataFrame, having: str | None = "ctr >= 0.15 AND clicks >= 100",
-                                topn: int = 10) -> DataFrame:
+                                topn: int = 10, sort_by: Sequence[str] = ("ctr", "clicks")) -> DataFrame:
     """Monthly campaign-by-device report with a cell filter, top ``topn`` per month and totals."""
-    return _pivot_output(run_report(ad_daily, campaign_pivot_spec(having, topn)))
+    return _pivot_output(run_report(ad_daily, campaign_pivot_spec(having, topn, sort_by)))
 
 
 def campaign_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +97,14 @@ def campaign_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_pivot_report_frame(read_table(spark, data_dir, "ad_daily"))
 
 
+def campaign_top_desktop_frame(ad_daily: DataFrame) -> DataFrame:
+    """Per month, the campaign with the best desktop CTR, then clicks; campaigns without desktop cells come last."""
+    return campaign_pivot_report_frame(ad_daily, having=None, topn=1, sort_by=("ctr_desktop", "clicks_desktop"))
+
+
 def campaign_pivot_top1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report without a cell filter: the top campaign per month, totals over all."""
-    return campaign_pivot_report_frame(read_table(spark, data_dir, "ad_daily"), having=None, topn=1)
+    """The same report without a cell filter: the top campaign per month by desktop figures, totals over all."""
+    return campaign_top_desktop_frame(read_table(spark, data_dir, "ad_daily"))
 
 
 def write_report(report: DataFrame, path: str, partition_by: str = "month") -> None:

@@ -37,7 +37,7 @@ def read_pages(spark: SparkSession, path: str, record_schema: T.StructType) -> D
     obj = F.from_json("value", wrapped)
     arr = F.from_json("value", T.ArrayType(record_schema))
     return files.select(
-        "file_name",
+        "file_name", F.try_parse_json("value").isNotNull().alias("parsed"),
         F.when(is_array, arr).otherwise(obj["data"]).alias("records"),
         F.when(is_array, F.lit(None)).otherwise(obj["metadata"]["page"]).alias("page"),
         F.when(is_array, F.lit(None)).otherwise(obj["metadata"]["pages_count"]).alias("pages_count"))
@@ -52,13 +52,19 @@ def page_records(pages: DataFrame) -> DataFrame:
 def page_completeness(pages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Items read and whether the fetch is complete.
 
-    Complete when some page's number reaches its page count, or, for pages
-    without metadata, when some page holds fewer than ``page_size`` records.
+    Complete means that every page parses, and that there is a page for each
+    number up to the page count that the pages name; pages without metadata
+    stand for numbers that no other page has. If no page names a count, some
+    page has to hold fewer than ``page_size`` records: it is the last one.
     """
     n = F.size(F.coalesce("records", F.array()))
-    last = F.when(F.col("pages_count").isNotNull(), F.col("page") >= F.col("pages_count")).otherwise(n < page_size)
-    return pages.agg(F.sum(n).cast("long").alias("items_count"), F.count(F.lit(1)).alias("pages_read"),
-                     F.coalesce(F.max(last.cast("int")) == 1, F.lit(False)).alias("complete"))
+    whole = F.col("parsed") & F.col("records").isNotNull()
+    counts = pages.agg(F.sum(n).cast("long").alias("items_count"), F.count(F.lit(1)).alias("pages_read"), F.min(whole.cast("int")).alias("whole"),
+                       F.max("pages_count").alias("wanted"), F.count_distinct("page").alias("numbered"), F.max("page").alias("last"),
+                       F.count_if(F.col("page").isNull()).alias("bare"), F.count_if(n < page_size).alias("short"))
+    there = F.when(F.col("wanted").isNull(), F.col("short") > 0).otherwise(
+        (F.col("numbered") + F.col("bare") >= F.col("wanted")) & (F.coalesce("last", F.lit(0)) <= F.col("wanted")))
+    return counts.select("items_count", "pages_read", F.coalesce((F.col("whole") == 1) & there, F.lit(False)).alias("complete"))
 
 
 # -- loosely typed entities -------------------------------------------------------------------

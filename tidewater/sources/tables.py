@@ -23,8 +23,9 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` (or the SparkContext's
     checkpoint directory), which the cluster points at shared storage. Only
-    when neither is set -- a local session, as in tests -- a fresh local folder
-    is created and registered as the session's checkpoint directory.
+    when neither is set in a local session, as in tests, a fresh local folder
+    is created and registered as the session's checkpoint directory. On a
+    cluster, whose machines couldn't share such a folder, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -34,6 +35,8 @@ def work_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local") or spark.conf.get("spark.master", "").startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="tidewater-")
     spark.conf.set("spark.checkpoint.dir", local)
     try:

@@ -81,14 +81,15 @@ def _list_dirs(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by :func:`batch_folder_writer`, with their ``batch_id``.
 
-    When a compacted snapshot exists (see :func:`compact_batches`), the newest
+    Only finished batches are read: a batch that was stopped part-way is written
+    again by the restarted stream. When a compacted snapshot exists (see :func:`compact_batches`), the newest
     complete one is read together with the batches written after it.
     """
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     path = path.rstrip("/")
     compacted = [n for n, done in _list_dirs(spark, path, "compacted=").items() if done]
     since = max(compacted) if compacted else -1
-    batches = sorted(n for n in _list_dirs(spark, path, "batch_id=") if n > since)
+    batches = sorted(n for n, done in _list_dirs(spark, path, "batch_id=").items() if done and n > since)
     parts = []
     if compacted:
         parts.append(spark.read.schema(full).parquet(f"{path}/compacted={since}"))
@@ -113,6 +114,9 @@ def compact_batches(spark: SparkSession, path: str, schema: StructType,
     for whoever owns them.
     """
     rows = read_batches(spark, path, schema)
+    stopped = [n for n, done in _list_dirs(spark, path.rstrip("/"), "batch_id=").items() if not done]
+    if stopped:  # it will be written again, and has to stay after the snapshot
+        rows = rows.where(F.col("batch_id") < min(stopped))
     newest = rows.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None

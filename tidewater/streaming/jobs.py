@@ -305,13 +305,16 @@ def run_redemptions(spark: SparkSession, source: str, output: str, checkpoint: s
 
 
 def redeemed_codes(codes: DataFrame, uses: DataFrame) -> DataFrame:
-    """Final state per code after ``uses``: count lowered to a floor of 0, used up at 0."""
+    """Final state per code after ``uses``: count lowered to a floor of 0.
+
+    A code with new uses and none left can't be used any more, also if it was marked as used before.
+    """
     j = codes.join(uses, codes["id"] == uses["promo_code_id"], "left").withColumn(
         "uses", F.coalesce(F.col("uses"), F.lit(0)).cast("long"))
     frozen = F.coalesce(F.col("is_used"), F.lit(False)) | (F.col("can_be_used_count") == -1)
     count = F.when(frozen, F.col("can_be_used_count")).otherwise(
         F.greatest(F.col("can_be_used_count") - F.col("uses"), F.lit(0)))
-    used_up = ~frozen & (F.col("uses") > 0) & (count == 0)
+    used_up = (F.col("uses") > 0) & (count == 0)
     return j.select(
         F.col("id"), "uses", count.cast("long").alias("can_be_used_count"),
         F.when(used_up, F.lit(True)).otherwise(F.col("is_used")).alias("is_used"),
