@@ -27,11 +27,11 @@ def phrases(block: TextBlock, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     """Phrases of a block: first start, number of starts, and trigger of each.
 
     A start is a place where a string of ``length`` bytes fits into its text.
-    Its trigger is the place of the smallest rolling hash in the first half of
-    that string, so equal strings have their triggers at equal places; starts
-    in a row with the same trigger are a phrase.
+    Its trigger is the place of the smallest rolling hash in the first quarter
+    of that string, so equal strings have their triggers at equal places;
+    starts in a row with the same trigger are a phrase.
     """
-    half = length // 2
+    reach = length // 4
     fit = np.maximum(np.diff(block.bounds) - length + 1, 0)
     starts = ranges(block.bounds[:-1], fit)
     if not len(starts):
@@ -39,10 +39,10 @@ def phrases(block: TextBlock, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     places = np.arange(max(len(block.data) - _TRIGGER + 1, 0))
     least = block.hashes(places, places + _TRIGGER) >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | (places % (1 << _PLACE_BITS)).astype(np.uint64)
     span = 1
-    while 2 * span <= half + 1:  # least[i] covers the places i .. i + span - 1
+    while 2 * span <= reach + 1:  # least[i] covers the places i .. i + span - 1
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    rest = half + 1 - span
+    rest = reach + 1 - span
     least = np.minimum(least[starts], least[starts + rest])
     trigger = starts + ((least.astype(np.int64) - starts) & ((1 << _PLACE_BITS) - 1))
     new = np.flatnonzero(np.concatenate([[True], (np.diff(trigger) != 0) | (np.diff(starts) != 1)]))
@@ -59,27 +59,27 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key, start, n``: runs of ``n`` places in a text from which ``length`` bytes occur elsewhere too.
 
     ``docs`` has the columns ``key`` and ``text``. First, phrases are kept if
-    the half string at their trigger occurs twice; in most text few do. A
+    the three quarters of a string that follow their trigger occur twice; in most text few do. A
     phrase whose whole context occurs twice is repeated as a whole. Of the
     others, which stand at the ends of repeated passages, each start is looked
     up on its own, against one phrase of each distinct context.
     """
-    half = length // 2
+    core = length - length // 4
 
     def parse(block: TextBlock) -> list[pa.Array]:
         first, n, trigger = phrases(block, length)
         base = block.bounds[np.searchsorted(block.bounds, first, "right") - 1]
-        return _lists(block, first, (first - base).astype(np.int32), n.astype(np.int32), block.hashes(trigger, trigger + half).view(np.int64),
+        return _lists(block, first, (first - base).astype(np.int32), n.astype(np.int32), block.hashes(trigger, trigger + core).view(np.int64),
                       block.hashes(first, first + n - 1 + length).view(np.int64))
 
-    parsed = (map_texts(docs, ["key"], parse, "start array<int>, n array<int>, half array<long>, context array<long>")
-              .select("row.key", F.explode(F.arrays_zip("start", "n", "half", "context")).alias("p")).select("key", "p.*"))
-    common = parsed.groupBy("half").count().where("count > 1").select("half")
-    known = written(parsed.join(common, "half", "left_semi"), "phrases")
+    parsed = (map_texts(docs, ["key"], parse, "start array<int>, n array<int>, core array<long>, context array<long>")
+              .select("row.key", F.explode(F.arrays_zip("start", "n", "core", "context")).alias("p")).select("key", "p.*"))
+    common = parsed.groupBy("core").count().where("count > 1").select("core")
+    known = written(parsed.join(common, "core", "left_semi"), "phrases")
 
-    contexts = known.groupBy("half", "context").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"))
-    several = contexts.groupBy("half").count().where("count > 1").select("half")
-    shown = (contexts.join(several, "half", "left_semi")
+    contexts = known.groupBy("core", "context").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"))
+    several = contexts.groupBy("core").count().where("count > 1").select("core")
+    shown = (contexts.join(several, "core", "left_semi")
              .select("one.key", F.struct("one.start", "one.n", (F.col("copies") == 1).alias("open")).alias("p"))
              .groupBy("key").agg(F.sort_array(F.collect_list("p")).alias("shown")))
 
@@ -96,7 +96,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     twice = single.select(F.explode("strings").alias("string")).groupBy("string").count().where("count > 1").select("string")
     opened = (single.where("open").select("key", "start", F.posexplode("strings").alias("at", "string"))
               .select("key", (F.col("start") + F.col("at")).alias("start"), "string"))
-    return (known.join(contexts.where("copies > 1").select("half", "context"), ["half", "context"], "left_semi").select("key", "start", "n")
+    return (known.join(contexts.where("copies > 1").select("core", "context"), ["core", "context"], "left_semi").select("key", "start", "n")
             .union(opened.join(twice, "string", "left_semi").select("key", "start", F.lit(1))))
 
 
