@@ -18,7 +18,7 @@ from tidewater.streaming.jobs import redeemed_codes
 
 
 def test_deliveries_that_share_days_land_every_row_in_either_order(spark, data_root, scratch):
-    ad = read_table(spark, f"{data_root}/sf0.001", "ad_daily").cache()
+    ad = read_table(spark, f"{data_root}/sf0.001", "ad_daily")
     halves = {"a": ad.where("row_id % 2 = 0"), "b": ad.where("row_id % 3 > 0")}
     wanted = sorted(r.row_id for r in ingest.clean_report_rows(halves["a"].union(halves["b"])).select("row_id").collect())
     for order in ("ab", "baab"):

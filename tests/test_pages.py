@@ -41,7 +41,7 @@ def brute_endpoints(page_id: int, html: str):
         for m in re.finditer(pattern, html, re.I):
             if form == 1:
                 mm = re.search(r"method\s*=\s*[\"']([^\"']+)[\"']", m.group(0), re.I)
-                method, url = (mm.group(1) if mm else "GET"), m.group(3)
+                method, url = (mm.group(1) if mm and m.group(1).lower() == "form" else "GET"), m.group(3)
             elif form == 2:
                 mm = re.search(r"method\s*:\s*[\"']([^\"']+)[\"']", m.group(2) or "", re.I)
                 method, url = (mm.group(1) if mm else "GET"), m.group(1)
@@ -52,7 +52,7 @@ def brute_endpoints(page_id: int, html: str):
                 if m.group(2).startswith("{"):
                     mm = (re.search(r"method\s*:\s*[\"']([^\"']+)[\"']", m.group(2), re.I)
                           or re.search(r"type\s*:\s*[\"']([^\"']+)[\"']", m.group(2), re.I))
-                    method, url = (mm.group(1) if mm else default), m.group(3)
+                    method, url = (mm.group(1) if mm else "GET"), m.group(3)
                 else:
                     method, url = default, m.group(4)
             url = url.replace("&amp;", "&")

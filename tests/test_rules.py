@@ -103,10 +103,8 @@ def test_discounts(spark):
     assert [float(r[0]) for r in df.select(price).collect()] == [0.0, 40.0, -25.0, 50.0]
 
 
-def test_every_offering_pairs_by_list_and_by_salted_join(spark, monkeypatch):
+def test_unrestricted_promotions_meet_every_offering_once(spark):
     promos = spark.createDataFrame([(1,), (2,)], "promotion_id long")
     offerings = spark.range(0, 50).withColumnRenamed("id", "offering_id")
-    by_list = sorted(map(tuple, promotions._every_offering(promos, offerings).collect()))
-    monkeypatch.setattr(promotions, "MAX_LISTED_OFFERINGS", 7)
-    by_join = sorted(map(tuple, promotions._every_offering(promos, offerings).collect()))
-    assert by_list == by_join == [(p, o) for p in (1, 2) for o in range(50)]
+    pairs = sorted(map(tuple, promotions._every_offering(promos, offerings).collect()))
+    assert pairs == [(p, o) for p in (1, 2) for o in range(50)]

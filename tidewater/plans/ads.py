@@ -19,7 +19,7 @@ from tidewater.functions.text import (
     relevance_score,
     valid_ad_row,
 )
-from tidewater.operators.ordering import with_global_position
+from tidewater.operators.ordering import with_global_position, with_group_position
 from tidewater.sources.tables import read_table
 
 HOT_BRAND_CAMPAIGN = "Brand | Core Search"
@@ -207,6 +207,24 @@ def rank_ads_frame(ad_daily: DataFrame, by: str = "avg_qs") -> DataFrame:
     return with_global_position(ads, [key, F.col("ad_id").asc()])
 
 
+def all_ad_series_frame(ad_daily: DataFrame) -> DataFrame:
+    """Score and relevance of every valid report row, numbered per ad by day and ``row_id``.
+
+    Copies of a row count once; a score of 0 or a missing one is NULL.
+    """
+    rows = valid_ad_rows(ad_daily).dropDuplicates(["row_id"])
+    qs = leading_number("quality_score")
+    series = rows.select("row_id", "ad_id", "day", F.when(qs != 0, qs).cast("double").alias("qs"),
+                         relevance_score("ad_relevance").cast("int").alias("relevance"))
+    numbered = with_group_position(series, ["ad_id"], [F.col("day"), F.col("row_id")])
+    return numbered.select("row_id", "ad_id", F.col("position").cast("long").alias("position"), "day", "qs", "relevance")
+
+
+def ad_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad's quality score and relevance over time, ready to chart."""
+    return all_ad_series_frame(read_table(spark, data_dir, "ad_daily"))
+
+
 def ad_series_frame(ad_daily: DataFrame, ad: str) -> DataFrame:
     """One ad's (day, score, relevance) in day order; a score of 0 or a missing one is NULL.
 

@@ -10,6 +10,6 @@ WITH u AS (
   SELECT *, CASE WHEN frozen THEN can_be_used_count ELSE greatest(can_be_used_count - k, 0) END AS cnt FROM j
 )
 SELECT id, CAST(k AS BIGINT) AS uses, cnt AS can_be_used_count,
-       CASE WHEN NOT frozen AND k > 0 AND cnt = 0 THEN true ELSE is_used END AS is_used,
-       CASE WHEN NOT frozen AND k > 0 AND cnt = 0 THEN false ELSE can_be_used END AS can_be_used
+       CASE WHEN k > 0 AND cnt = 0 THEN true ELSE is_used END AS is_used,
+       CASE WHEN k > 0 AND cnt = 0 THEN false ELSE can_be_used END AS can_be_used
 FROM r
