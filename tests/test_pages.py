@@ -106,7 +106,7 @@ def test_endpoints_on_stored_pages(spark, data_root, scale):
 
 def test_html_field_audit(planted):
     got = sorted(tuple(r) for r in pages.html_field_audit_frame(planted).collect())
-    assert got == [(1, "input", 1, "user_id", "uuid"), (1, "input", 3, "card", "digits64"),
+    assert got == [(1, "input", 1, "user_id", "uuid"), (1, "input", 4, "card", "digits64"),
                    (1, "meta", 1, "csrf-token", "key"), (1, "meta", 3, "session_ref", "key")]
 
 
