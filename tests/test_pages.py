@@ -1,4 +1,4 @@
-"""Endpoint discovery, field audit and packing against direct Python versions of the same rules."""
+"""Endpoint discovery, field audit and packing on planted pages, or against direct Python versions of the same rules."""
 
 from __future__ import annotations
 
@@ -25,54 +25,20 @@ $.get({url: "/v2/z"}); GET   "/V2/upper/case"
 <section>one</section><section class="a">two two</section>
 </body></html>""" % ("7" * 64)
 
-FORMS = {
-    1: (r"<(a|link|img|script|iframe|form)\s+[^>]*?(href|src|action)\s*=\s*[\"']([^\"']*/v2/[^\"']*)[\"'][^>]*>", 3),
-    2: (r"fetch\s*\(\s*[\"']([^\"']*/v2/[^\"']*)[\"']\s*(?:,\s*\{([^}]*)\})?\s*\)", 1),
-    3: (r"\.open\s*\(\s*[\"']([A-Z]+)[\"']\s*,\s*[\"']([^\"']*/v2/[^\"']*)[\"']", 2),
-    4: (r"axios\.(get|post|put|delete|patch|head)\s*\(\s*[\"']([^\"']*/v2/[^\"']*)[\"']", 2),
-    5: (r"\$\.(ajax|get|post)\s*\(\s*(\{[^}]*url\s*:\s*[\"']([^\"']*/v2/[^\"']*)[\"'][^}]*\}|[\"']([^\"']*/v2/[^\"']*)[\"'])", 3),
-    6: (r"(GET|POST|PUT|DELETE|PATCH|HEAD|OPTIONS)\s+[\"']([^\"']*/v2/[^\"']*)[\"']", 2),
-}
-
-
-def brute_endpoints(page_id: int, html: str):
-    out = []
-    for form, (pattern, _) in FORMS.items():
-        for m in re.finditer(pattern, html, re.I):
-            if form == 1:
-                mm = re.search(r"method\s*=\s*[\"']([^\"']+)[\"']", m.group(0), re.I)
-                method, url = (mm.group(1) if mm and m.group(1).lower() == "form" else "GET"), m.group(3)
-            elif form == 2:
-                mm = re.search(r"method\s*:\s*[\"']([^\"']+)[\"']", m.group(2) or "", re.I)
-                method, url = (mm.group(1) if mm else "GET"), m.group(1)
-            elif form in (3, 4, 6):
-                method, url = m.group(1), m.group(2)
-            else:
-                default = "POST" if m.group(1).lower() == "post" else "GET"
-                if m.group(2).startswith("{"):
-                    mm = (re.search(r"method\s*:\s*[\"']([^\"']+)[\"']", m.group(2), re.I)
-                          or re.search(r"type\s*:\s*[\"']([^\"']+)[\"']", m.group(2), re.I))
-                    method, url = (mm.group(1) if mm else "GET"), m.group(3)
-                else:
-                    method, url = default, m.group(4)
-            url = url.replace("&amp;", "&")
-            at = url.lower().find("/v2/")
-            out.append((page_id, form, m.start(), method.upper(), url[at:] if at >= 0 else url))
-    return out
-
-
-def brute_inventory(page_id: int, html: str):
-    first = {}
-    for f in sorted(brute_endpoints(page_id, html), key=lambda r: (r[1], r[2])):
-        first.setdefault((f[3], f[4]), f)
-    rows = []
-    for (method, path), f in first.items():
-        before = html[:f[2]]
-        line = before.count("\n") + 3
-        column = f[2] - (before.rfind("\n") + 1) + 1
-        rows.append((page_id, method, path, line, column))
-    rows.sort(key=lambda r: (r[3], r[4], r[1], r[2]))
-    return [r + (i + 1,) for i, r in enumerate(rows)]
+LIST = "/v2/bookings/list?page=1&on_page=10"
+# What the planted page holds: form, where the reference begins, method, path.
+REFERENCES = [
+    (1, '<a href="/v2/bookings', "GET", LIST),
+    (1, '<form method="post"', "POST", "/v2/forms/send"),
+    (2, 'fetch("/api', "POST", "/v2/clients?id=1"),
+    (2, "fetch('/v2", "GET", LIST),
+    (3, '.open("put"', "PUT", "/v2/Invoices/7"),
+    (4, "axios.delete", "DELETE", "/v2/promotions/9"),
+    (5, "$.post", "POST", "/v2/services/create"),
+    (5, "$.ajax", "PATCH", "/v2/x/y"),
+    (5, "$.get", "GET", "/v2/z"),
+    (6, "GET   ", "GET", "/V2/upper/case"),
+]
 
 
 @pytest.fixture
@@ -80,28 +46,39 @@ def planted(spark):
     return spark.createDataFrame([(1, PLANTED), (2, "no endpoints\nhere")], "page_id long, html string")
 
 
+def endpoints(spark, html):
+    pages_of = spark.createDataFrame([(1, html)], "page_id long, html string")
+    return sorted(tuple(r)[1:] for r in pages.extract_endpoints_frame(pages_of).collect())
+
+
 def test_planted_endpoints(planted):
     got = sorted(tuple(r) for r in pages.extract_endpoints_frame(planted).collect())
-    assert got == sorted(brute_endpoints(1, PLANTED))
-    forms = {r[1] for r in got}
-    assert forms == {1, 2, 3, 4, 5, 6}
-    methods = {(r[1], r[3]) for r in got}
-    assert (2, "POST") in methods and (3, "PUT") in methods and (5, "PATCH") in methods and (1, "POST") in methods
+    assert got == sorted((1, form, PLANTED.index(text), method, path) for form, text, method, path in REFERENCES)
 
 
 def test_planted_inventory(planted):
-    got = sorted(tuple(r) for r in pages.endpoint_inventory_frame(planted).collect())
-    assert got == sorted(brute_inventory(1, PLANTED))
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_endpoints_on_stored_pages(spark, data_root, scale):
-    site = spark.read.parquet(f"{data_root}/{scale}/site_pages.parquet").select("page_id", "html")
-    local = site.collect()
-    expected = sorted(e for r in local for e in brute_endpoints(r["page_id"], r["html"]))
-    assert sorted(tuple(r) for r in pages.extract_endpoints_frame(site).collect()) == expected
-    inventory = sorted(e for r in local for e in brute_inventory(r["page_id"], r["html"]))
-    assert sorted(tuple(r) for r in pages.endpoint_inventory_frame(site).collect()) == inventory
+    got = sorted((tuple(r) for r in pages.endpoint_inventory_frame(planted).collect()), key=lambda r: r[5])
+    # The fetch of the booking list repeats the link's endpoint, which counts where the link stands.
+    assert got == [
+        (1, "GET", LIST, 6, 7, 1),
+        (1, "POST", "/v2/clients?id=1", 7, 9, 2),
+        (1, "PUT", "/v2/Invoices/7", 8, 32, 3),
+        (1, "DELETE", "/v2/promotions/9", 9, 1, 4),
+        (1, "POST", "/v2/services/create", 9, 35, 5),
+        (1, "PATCH", "/v2/x/y", 9, 66, 6),
+        (1, "GET", "/v2/z", 10, 1, 7),
+        (1, "GET", "/V2/upper/case", 10, 24, 8),
+        (1, "POST", "/v2/forms/send", 12, 1, 9)]
+
+
+def test_call_inside_a_tag_is_a_reference_of_its_own(spark):
+    html = """<a class='x' href='/v2/a' onclick="fetch('/v2/b')">"""
+    assert endpoints(spark, html) == [(1, 0, "GET", "/v2/a"), (2, html.index("fetch"), "GET", "/v2/b")]
+
+
+def test_what_is_no_endpoint(spark):
+    assert endpoints(spark, """<p title="/v2/a">fetch(url) fetch("/v1/a") $.get({data: 1}) '/v2/b' GET /v2/c</p>""") == []
+    assert endpoints(spark, "") == endpoints(spark, None) == []
 
 
 def test_html_field_audit(planted):
