@@ -166,11 +166,16 @@ def items_total(items) -> Column:
                                         F.lit(0).cast("decimal(38,2)")))
 
 
+def booking_prices() -> tuple[Column, Column]:
+    """The price of a booking's service, and of its products and attributes together."""
+    service = F.coalesce(F.col("service.price"), F.lit(0).cast(MONEY)).cast(MONEY)
+    return service, (items_total("products") + items_total("attributes")).cast(MONEY)
+
+
 def booking_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service price plus products and attributes at price x quantity, exact decimals."""
     cur = current_bookings(spark, data_dir, ["service", "products", "attributes", "fetched_at"])
-    service = F.coalesce(F.col("service.price"), F.lit(0).cast(MONEY)).cast(MONEY)
-    items = (items_total("products") + items_total("attributes")).cast(MONEY)
+    service, items = booking_prices()
     return cur.select("id", service.alias("service_price"), items.alias("items_price"),
                       (service + items).cast(MONEY).alias("total_price"))
 
@@ -327,3 +332,87 @@ def booking_snapshot_frame(bookings: DataFrame) -> DataFrame:
     cols = ["code", "status", "start_datetime", "end_datetime", "client_id", "service_id", "invoice_id",
             "fetched_at"]
     return current_bookings_frame(bookings, cols, versions="versions")
+
+
+# -- workload, loyalty and billing ----------------------------------------------------
+
+
+def not_canceled() -> Column:
+    return ~F.lower(F.trim("status")).isin("canceled", "cancelled")
+
+
+def client_retention_frame(bookings: DataFrame) -> DataFrame:
+    """Clients by the month of their first kept booking, and how many of them have one that many months later."""
+    kept = current_bookings_frame(bookings, ["client_id", "status", "start_datetime"]).where(
+        not_canceled() & F.col("client_id").isNotNull() & F.col("start_datetime").isNotNull())
+    # A client's months are few, however many bookings the client has.
+    months = kept.groupBy("client_id").agg(F.collect_set(F.trunc("start_datetime", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("clients"))
+    sizes = counts.where("months_later = 0").select("cohort_month", F.col("clients").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_later", "clients", "cohort_size", (F.col("clients") / F.col("cohort_size")).alias("share"))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients of a monthly cohort come back one, two or more months after their first booking."""
+    return client_retention_frame(read_table(spark, data_dir, "bookings"))
+
+
+def invoice_reconciliation_frame(bookings: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every invoice that exists or is booked, with what its bookings add up to and the first thing amiss."""
+    service, items = booking_prices()
+    booked = (current_bookings_frame(bookings, ["invoice_id", "service", "products", "attributes"])
+              .where(F.col("invoice_id").isNotNull())
+              .groupBy("invoice_id").agg(F.count(F.lit(1)).alias("bookings"), F.sum(service + items).alias("total")))
+    known = invoices.select(F.col("id").alias("invoice_id"), "amount", F.lit(True).alias("known"))
+    both = booked.join(known, "invoice_id", "full").select(
+        "invoice_id", F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"),
+        F.coalesce("total", F.lit(0)).cast(MONEY).alias("booked_total"), "amount", "known")
+    difference = (F.col("amount") - F.col("booked_total")).cast(MONEY)
+    finding = (F.when(F.col("known").isNull(), F.lit("no invoice")).when(F.col("bookings") == 0, F.lit("no booking"))
+               .when(F.col("amount").isNull(), F.lit("no amount")).when(difference == 0, F.lit("match"))
+               .otherwise(F.lit("mismatch")))
+    return both.select("invoice_id", "bookings", "booked_total", "amount", difference.alias("difference"),
+                       finding.alias("finding"))
+
+
+def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice checked against the bookings it bills."""
+    return invoice_reconciliation_frame(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "invoices"))
+
+
+def provider_day_load_frame(bookings: DataFrame) -> DataFrame:
+    """Booked and busy minutes and the most bookings at once, per provider and start day.
+
+    A booking is a step up at its start and a step down at its end. Steps at
+    the same instant are added up before the shuffle; a running sum over the
+    rest tells how many bookings run until the next step.
+    """
+    start, end = F.col("start_datetime"), F.col("end_datetime")
+    kept = current_bookings_frame(bookings, ["provider_id", "status", "start_datetime", "end_datetime"]).where(
+        not_canceled() & F.col("provider_id").isNotNull() & (end > start))
+    day = ["provider_id", "day"]
+
+    def micros(t: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz"), t)
+
+    def step(at: Column, up: int) -> Column:
+        return F.struct(micros(at).alias("at"), F.lit(up).alias("up"), F.lit(max(up, 0)).alias("starts"))
+
+    steps = (kept.select("provider_id", F.to_date(start).alias("day"), F.inline(F.array(step(start, 1), step(end, -1))))
+             .groupBy(*day, "at").agg(F.sum("up").alias("up"), F.sum("starts").alias("starts")))
+    in_time = Window.partitionBy(*day).orderBy("at")
+    running = steps.select(*day, "starts", F.sum("up").over(in_time).alias("running"),
+                           (F.lead("at").over(in_time) - F.col("at")).alias("lasts"))
+    minute = 60_000_000
+    return running.groupBy(*day).agg(
+        F.sum("starts").alias("bookings"), (F.sum(F.col("running") * F.col("lasts")) / minute).alias("booked_minutes"),
+        (F.sum(F.when(F.col("running") > 0, F.col("lasts"))) / minute).alias("busy_minutes"),
+        F.max("running").alias("max_parallel"))
+
+
+def provider_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's booked time, busy time and parallel bookings per day."""
+    return provider_day_load_frame(read_table(spark, data_dir, "bookings"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.components import connected_components
 from tidewater.sources.tables import read_table
 
 
@@ -64,3 +65,27 @@ def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "patrons")
     return (p.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
             .select("id", "name", F.col("phone").alias("raw_phone"), ten_digit_phone("phone").alias("digits")))
+
+
+def client_master_ids_frame(patrons: DataFrame) -> DataFrame:
+    """Every client with the smallest id of the clients that shared emails or phones lead to, and their number.
+
+    Clients that share a value are linked to the smallest id among them, not
+    to each other, so a value that very many share gives one link for each.
+    """
+    email = F.lower(F.trim("email"))
+    shared = (patrons.select("id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.when(email != "", email).alias("value")),
+        F.struct(F.lit("phone").alias("kind"), ten_digit_phone("phone").alias("value")))).alias("key"))
+        .where("key.value is not null"))
+    first = shared.groupBy("key").agg(F.min("id").alias("a"))
+    groups = connected_components(shared.join(first, "key").select("a", F.col("id").alias("b")))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    members = groups.join(sizes, "component").withColumnRenamed("node", "id")
+    return patrons.select("id").join(members, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("master_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))
+
+
+def client_master_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients stored more than once, each with the id of its master record."""
+    return client_master_ids_frame(read_table(spark, data_dir, "patrons"))
