@@ -13,8 +13,7 @@ from tidewater.llm.packing import pack_documents
 from tidewater.llm.pii import mask_personal_data
 from tidewater.llm.quality import keep_good_documents
 from tidewater.llm.simhash import without_near_duplicates
-from tidewater.llm.storage import written
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

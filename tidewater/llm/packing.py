@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import written
 from tidewater.llm.text_blocks import TextBlock, map_texts
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, written
 
 CAPACITY = 2048
 #: Documents that are packed against each other; a corpus is dealt to as many such shards as it needs.

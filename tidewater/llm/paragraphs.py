@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import Merger, connected_components, deal_groups, whole_groups
-from tidewater.llm.storage import written
+from tidewater.llm.components import Merger, deal_groups, whole_groups
 from tidewater.llm.text_blocks import TextBlock, map_texts, mix, ranges
-from tidewater.sources.tables import read_table
+from tidewater.operators.components import connected_components
+from tidewater.sources.tables import read_table, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -9,9 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import written
 from tidewater.llm.text_blocks import TextBlock, map_texts, mix
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, written
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import written
 from tidewater.llm.text_blocks import TextBlock, map_texts, ranges
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, written
 
 LENGTH = 400
 _TRIGGER = 16
