@@ -21,10 +21,9 @@ _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def payload_digest(payload: Column) -> Column:
-    """The SHA-1 of a text's UTF-8 bytes in base 32: 20 bits, five hex digits, give four characters."""
-    hexed = F.sha1(payload)
-    digits = [F.lpad(F.conv(F.substring(hexed, 5 * i + 1, 5), 16, 32), 4, "0") for i in range(8)]
+def base32_digest(sha1: Column) -> Column:
+    """A SHA-1 of 40 hex digits in base 32: 40 bits, ten hex digits, give eight characters."""
+    digits = [F.lpad(F.conv(F.substring(sha1, 10 * i + 1, 10), 16, 32), 8, "0") for i in range(4)]
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -35,12 +34,12 @@ def _record(kind: str, record_id: Column, block: Column, written_at: str, *more:
     return F.concat(F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: "), record_id),
         F.lit(f"WARC-Date: {written_at}"), F.concat(F.lit("WARC-Target-URI: "), address),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")), F.concat(F.lit("X-Page-ID: "), F.col("page_id").cast("string")),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_digest(F.col("sha1"))), F.concat(F.lit("X-Page-ID: "), F.col("page_id").cast("string")),
         *more, F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))), F.lit(_END), block)
 
 
 def _record_id(key: Column) -> Column:
-    digits = F.md5(F.concat_ws(" ", key.cast("string"), F.col("digest")))
+    digits = F.md5(F.concat_ws(" ", key.cast("string"), F.col("sha1")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -57,14 +56,14 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES
     """
     written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-             .withColumns({"digest": payload_digest(F.col("html")), "place": F.coalesce("page_id", F.lit((1 << 63) - 1)),
+             .withColumns({"sha1": F.sha1("html"), "place": F.coalesce("page_id", F.lit((1 << 63) - 1)),
                            "short": F.octet_length("html") < min_revisit_bytes if min_revisit_bytes > 0 else F.lit(False)}))
-    heads = pages.where("not short").select("page_id", "url", "digest", "place")
-    firsts = heads.groupBy("digest").agg(F.min("place").alias("first"))
-    holders = (pages.where("not short").join(firsts.withColumn("place", F.col("first")), ["digest", "place"])
-               .withColumn("copy", F.row_number().over(Window.partitionBy("digest", "place").orderBy("url"))))
-    revisits = (heads.join(firsts, "digest").where("place <> first").select("page_id", "url", "digest", "first")
-                .union(holders.where("copy > 1").select("page_id", "url", "digest", "first")))
+    heads = pages.where("not short").select("page_id", "url", "sha1", "place")
+    firsts = heads.groupBy("sha1").agg(F.min("place").alias("first"))
+    holders = (pages.where("not short").join(firsts.withColumn("place", F.col("first")), ["sha1", "place"])
+               .withColumn("copy", F.row_number().over(Window.partitionBy("sha1", "place").orderBy("url"))))
+    revisits = (heads.join(firsts, "sha1").where("place <> first").select("page_id", "url", "sha1", "first")
+                .union(holders.where("copy > 1").select("page_id", "url", "sha1", "first")))
     new_id = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.octet_length("html").cast("string"), F.lit(_END), F.col("html"))
