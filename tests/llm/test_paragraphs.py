@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidewater.llm import paragraphs
+from tidewater.llm.text_blocks import TextBlock
 
 
 def passages(text):
@@ -36,6 +38,28 @@ def direct(texts):
     return out
 
 
+def pieces(text):
+    """Start, end and lower-case words of each piece cut by content."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    found, at = paragraphs.Passages(TextBlock(data, np.array([0, len(data)]), 0), by_content=True), (text or "").encode()
+    places = [(len(at[:a].decode()), len(at[:b].decode())) for a, b in zip(found.starts.tolist(), found.ends.tolist())]
+    return [(a, b, tuple(re.findall(r"[^\x20\x09-\x0D]+", text[a:b].lower()))) for a, b in places]
+
+
+def with_pieces(texts, removed):
+    """``removed`` and what is left of the pieces that stand whole somewhere before, one character at a time."""
+    gone = {d: {i for a, b, _ in spans for i in range(a, b)} for d, spans in removed.items()}
+    cut = [(d, a, b, w) for d, t in sorted(texts.items()) for a, b, w in pieces(t)]
+    kept, out = {}, {d: set(places) for d, places in gone.items()}
+    for d, a, b, w in cut:
+        if not gone[d] & set(range(a, b)):
+            kept.setdefault(w, (d, a))
+    for d, a, b, w in cut:
+        if kept.get(w, (d, a)) != (d, a):
+            out[d] |= set(range(a, b))
+    return out
+
+
 @pytest.mark.parametrize("group_rows", [2000, 5])
 def test_removed_passages_match_a_comparison_of_all_pairs(documents, odd_texts, group_rows, monkeypatch):
     monkeypatch.setattr(paragraphs.similar_links, "__defaults__", (0.8, group_rows))
@@ -54,10 +78,36 @@ def test_removed_passages_match_a_comparison_of_all_pairs(documents, odd_texts,
     got = {r.doc_id: r for r in paragraphs.find_repeated_passages(documents(texts)).collect()}
     expected = direct(texts)
     assert {d: len(passages(t)) for d, t in texts.items()} == {d: r.n_passages for d, r in got.items()}
-    assert {d: [tuple(x) for x in r.removed] for d, r in got.items()} == expected
+    for d, r in got.items():
+        assert set(expected[d]) <= {tuple(x) for x in r.removed}
+        assert all(x.end <= y.start for x, y in zip(r.removed, r.removed[1:]))
+    assert {d: {i for x in r.removed for i in range(x.start, x.end)} for d, r in got.items()} == with_pieces(texts, expected)
     assert any(expected.values()) and all(r.n_removed == len(r.removed) for r in got.values())
 
 
+def test_repeats_of_short_sentences_and_inside_long_lines_are_found(documents):
+    rng = random.Random(5)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n)]
+    short = " ".join(w + "." * (i % 6 == 5) for i, w in enumerate(prose(60)))
+    inside = " ".join(prose(60))
+    texts = {i: " ".join([*prose(90 + i), short if i % 2 else inside, *prose(120)]) for i in range(1, 9)}
+    for r in paragraphs.find_repeated_passages(documents(texts)).collect():
+        at = texts[r.doc_id].index(short if r.doc_id % 2 else inside)
+        size = len(short if r.doc_id % 2 else inside)
+        assert all(at <= x.start and x.end <= at + size and x.kept_in == 2 - r.doc_id % 2 for x in r.removed)
+        removed = sum(x.end - x.start for x in r.removed)
+        assert removed == 0 if r.doc_id < 3 else removed > size / 3
+
+
+def test_pieces_hold_every_word_and_have_bounded_lengths(odd_texts):
+    rng = random.Random(3)
+    for text in [*odd_texts.values(), *(" ".join(rng.choices("abcdefgh", k=n)) for n in range(40)), " ".join(rng.choices("abcdefgh", k=5000))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        found = [w for *_, w in pieces(text)]
+        assert [x for w in found for x in w] == (words if len(words) >= 8 else [])
+        assert all(8 <= len(w) <= 15 for w in found)
+
+
 def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** 2) ** paragraphs.bands_for(0.8, 2, 0.99) >= 0.99
 

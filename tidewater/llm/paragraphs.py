@@ -19,6 +19,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Shorter pieces repeat by chance and are left alone.
 MIN_WORDS = 10
+#: Words from one cut by content to the next at least; twice as many are never reached. A repeat of
+#: 50 words then holds a whole piece in all but about one of a thousand cases.
+PIECE_WORDS = 8
+#: Words that decide how readily a text is cut before them.
+CUT_WORDS = 3
 #: Minima that make up a band, and the share of similar passages that have to meet in some band.
 BAND_ROWS = 2
 RECALL = 0.99
@@ -31,22 +36,54 @@ def bands_for(similarity: float = SIMILARITY, rows: int = BAND_ROWS, recall: flo
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
+def content_cuts(spelled: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether a piece begins at each word, given the words' hashes and each text's first word.
+
+    Texts are cut where the hash of the next few words is smallest, then where
+    it is next smallest, and so on, but never closer than ``PIECE_WORDS`` to
+    another cut or an end of the text. So copies of a passage are cut at the
+    same words, whatever stands around them.
+    """
+    new = np.zeros(len(spelled) + 1, bool)
+    new[texts] = True
+    near = np.zeros(len(spelled) + 2 * PIECE_WORDS, np.int64)
+    np.add.at(near, np.maximum(texts - PIECE_WORDS + 1, 0), 1)
+    np.add.at(near, texts + PIECE_WORDS, -1)
+    free = bytearray((np.cumsum(near)[:len(spelled)] == 0).tobytes())
+    padded, hashes = np.append(spelled, np.zeros(CUT_WORDS, np.uint64)), np.zeros(len(spelled), np.uint64)
+    for k in range(CUT_WORDS):
+        hashes = mix(hashes + padded[k:k + len(spelled)])
+    blank = bytes(2 * PIECE_WORDS - 1)
+    for i in np.argsort(hashes, kind="stable").tolist():
+        if free[i]:
+            new[i] = True
+            free[i - PIECE_WORDS + 1:i + PIECE_WORDS] = blank
+    return new[:-1]
+
+
 class Passages:
-    """The passages of a block: pieces of text between line ends and ends of sentences, of ``MIN_WORDS`` words or more."""
+    """The passages of a block: text between line ends and ends of sentences, of ``MIN_WORDS`` words or more.
 
-    def __init__(self, block: TextBlock):
+    With ``by_content``, they are the pieces between :func:`content_cuts` instead, which leave out no word
+    of a text of ``PIECE_WORDS`` words or more.
+    """
+
+    def __init__(self, block: TextBlock, by_content: bool = False):
         data = block.data
         lower = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         starts, ends, texts = block.words()
-        feeds = np.concatenate([[0], np.cumsum(data == 10)])
-        new = np.zeros(len(starts), bool)
-        new[texts[:-1][texts[:-1] < len(starts)]] = True
-        new[1:] |= np.isin(data[ends[:-1] - 1], np.frombuffer(b".!?", np.uint8)) | (feeds[starts[1:]] > feeds[ends[:-1]])
+        self.spelled = TextBlock(lower, block.bounds, 0).hashes(starts, ends)
+        if by_content:
+            new, least = content_cuts(self.spelled, texts), PIECE_WORDS
+        else:
+            feeds = np.concatenate([[0], np.cumsum(data == 10)])
+            new, least = np.zeros(len(starts), bool), MIN_WORDS
+            new[texts[:-1][texts[:-1] < len(starts)]] = True
+            new[1:] |= np.isin(data[ends[:-1] - 1], np.frombuffer(b".!?", np.uint8)) | (feeds[starts[1:]] > feeds[ends[:-1]])
         first = np.flatnonzero(new)
         counts = np.diff(np.append(first, len(starts)))
-        first, counts = first[counts >= MIN_WORDS], counts[counts >= MIN_WORDS]
+        first, counts = first[counts >= least], counts[counts >= least]
         self.starts, self.ends = starts[first], ends[first + counts - 1]
-        self.spelled = TextBlock(lower, block.bounds, 0).hashes(starts, ends)
         self.first, self.counts = first, counts
 
     def digests(self) -> np.ndarray:
@@ -151,6 +188,50 @@ def similar_links(docs: DataFrame, similarity: float = SIMILARITY, group_rows: i
     return deal_groups(members, ["band"], "digest", group_rows).select("group", "digest", "shingles").mapInArrow(run, "a long, b long")
 
 
+def outside(pieces: pa.Array, removed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the ``removed`` spans of each row leave of its ``pieces``: the piece, start and end of each part.
+
+    Both are lists of structs with ``start`` and ``end``, in ascending order and without overlaps.
+    """
+    def places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        base = np.repeat(np.arange(len(lists), dtype=np.int64) << 32, lists.value_lengths().to_numpy())
+        flat = lists.flatten()
+        return flat.field("start").to_numpy() + base, flat.field("end").to_numpy() + base
+
+    (starts, ends), (cut_starts, cut_ends) = places(pieces), places(removed)
+    # The gaps between removed spans, of which each piece meets one or more, or none.
+    gap_starts, gap_ends = np.append(-1, cut_ends), np.append(cut_starts, np.iinfo(np.int64).max)
+    first = np.searchsorted(gap_ends, starts, "right")
+    counts = np.maximum(np.searchsorted(gap_starts, ends, "left") - first, 0)
+    piece, gap = np.repeat(np.arange(len(starts)), counts), ranges(first, counts)
+    low, high = np.maximum(starts[piece], gap_starts[gap]), np.minimum(ends[piece], gap_ends[gap])
+    return piece, low & 0xFFFFFFFF, high & 0xFFFFFFFF
+
+
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """Parts to remove because their piece is repeated word for word: ``doc_id, start, end, kept_in``.
+
+    ``docs`` has ``doc_id``, ``pieces`` and the spans ``removed`` already. Only a piece that these leave whole can
+    be the one that stays, so some copy always does.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, pieces = batch.column(0), batch.column(1)
+            flat = pieces.flatten()
+            piece, start, end = outside(pieces, batch.column(2))
+            owner = np.repeat(np.arange(len(ids)), pieces.value_lengths().to_numpy())[piece]
+            whole = (start == flat.field("start").to_numpy()[piece]) & (end == flat.field("end").to_numpy()[piece])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), flat.field("digest").take(pa.array(piece)), pa.array(start.astype(np.int32)),
+                                              pa.array(end.astype(np.int32)), pa.array(whole)], names=["doc_id", "digest", "start", "end", "whole"])
+
+    parts = (docs.where("doc_id is not null").select("doc_id", "pieces", "removed")
+             .mapInArrow(run, "doc_id long, digest long, start int, end int, whole boolean"))
+    stays = (parts.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.when(F.col("whole"), F.struct("doc_id", "start"))).alias("stays"))
+             .where("n > 1 and stays is not null").select("digest", "stays"))
+    return (parts.join(stays, "digest").where(F.struct("doc_id", "start") != F.col("stays"))
+            .select("doc_id", "start", "end", F.col("stays.doc_id").alias("kept_in")).distinct())
+
+
 def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Which passages of each row of ``docs`` (``doc_id``, ``text``) repeat others, and which of them to remove.
 
@@ -158,25 +239,35 @@ def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ten words. Two are similar if they share at least ``similarity`` of their
     five-word shingles (letter case of A-Z aside), and similar passages form
     classes. Of each class, the first passage in the document with the smallest
-    id stays; all others are to be removed. Returns ``doc_id, n_passages,
-    n_repeated, n_removed`` and ``removed``: start and end in code points, and
-    the document that keeps the passage. Texts without passages, also null and
-    empty ones, have zeros. Repeated rows of one id remove nothing from each
-    other. Rows without an id are not compared.
+    id stays; all others are to be removed.
+
+    Repeats also begin and end inside sentences, or consist of short ones. So
+    what is left is compared once more, word for word, in pieces of 8 to 15
+    words that are cut by content (see :func:`content_cuts`) and hold every
+    word of a text; again the first copy stays.
+
+    Returns ``doc_id, n_passages, n_repeated`` (both without these pieces),
+    ``n_removed`` and ``removed``: start and end in code points of all that is
+    to be removed, without overlaps, and the document that keeps it. Texts of
+    under eight words, also null and empty ones, have zeros. Repeated rows of
+    one id remove nothing from each other. Rows without an id are not compared.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = docs.where("doc_id is not null").withColumn("key", F.xxhash64("doc_id", "text"))
     classes = connected_components(similar_links(keyed, similarity))
 
     def locate(block: TextBlock) -> list[pa.Array]:
-        passages, points = Passages(block), block.positions()
-        cuts = np.searchsorted(passages.starts, block.bounds)
-        base = np.repeat(points[block.bounds[:-1]], np.diff(cuts))
-        return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x)) for x in (
-            passages.digests().view(np.int64), (points[passages.starts] - base).astype(np.int32), (points[passages.ends] - base).astype(np.int32))]
-
-    located = written(map_texts(docs, ["doc_id"], locate, "digest array<long>, start array<int>, end array<int>")
-                      .select("row.doc_id", F.arrays_zip("digest", "start", "end").alias("passages")), "passages")
+        points, out = block.positions(), []
+        for passages in (Passages(block), Passages(block, by_content=True)):
+            cuts = np.searchsorted(passages.starts, block.bounds)
+            base = np.repeat(points[block.bounds[:-1]], np.diff(cuts))
+            spans = pa.StructArray.from_arrays([pa.array(passages.digests().view(np.int64)), pa.array((points[passages.starts] - base).astype(np.int32)),
+                                                pa.array((points[passages.ends] - base).astype(np.int32))], ["digest", "start", "end"])
+            out.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), spans))
+        return out
+
+    span = "array<struct<digest:bigint,start:int,end:int>>"
+    located = written(map_texts(docs, ["doc_id"], locate, f"passages {span}, pieces {span}").select("row.doc_id", "passages", "pieces"), "passages")
     places = (located.where("doc_id is not null").select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*")
               .join(classes, F.col("digest") == F.col("node"), "left")
               .select("doc_id", "start", "end", F.coalesce("component", "digest").alias("class")))
@@ -187,10 +278,14 @@ def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> D
     by_doc = marked.groupBy("doc_id").agg(
         F.count("*").alias("n_repeated"),
         F.sort_array(F.collect_list(F.when(~F.col("stays"), F.struct("start", "end", "kept_in")))).alias("removed"))
-    return (located.select("doc_id", F.size("passages").cast("long").alias("n_passages")).join(by_doc, "doc_id", "left")
-            .select("doc_id", "n_passages", F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
-                    F.when(F.col("removed").isNotNull(), F.size("removed")).otherwise(0).cast("long").alias("n_removed"),
-                    F.coalesce("removed", F.array().cast("array<struct<start:int,end:int,kept_in:bigint>>")).alias("removed")))
+    nothing = F.array().cast("array<struct<start:int,end:int,kept_in:bigint>>")
+    judged = written(located.select("doc_id", F.size("passages").cast("long").alias("n_passages"), "pieces").join(by_doc, "doc_id", "left")
+                     .select("doc_id", "n_passages", F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"), "pieces",
+                             F.coalesce("removed", nothing).alias("removed")), "judged")
+    more = repeated_pieces(judged).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kept_in")).alias("more"))
+    removed = F.sort_array(F.concat("removed", F.coalesce("more", nothing)))
+    return (judged.drop("pieces").join(more, "doc_id", "left").withColumn("removed", removed)
+            .select("doc_id", "n_passages", "n_repeated", F.size("removed").cast("long").alias("n_removed"), "removed"))
 
 
 def corpus_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
