@@ -41,6 +41,15 @@ def test_cutoffs_reject_marked_documents_and_spare_good_ones(documents, spark):
     assert quality.keep_good_documents(documents({}), labels).count() == 0
 
 
+def test_a_small_stratum_gets_cutoffs_within_the_joint_limit(documents, spark):
+    good = {3 * i + 1: " ".join(f"w{i}x{k}" for k in range(12)) for i in range(200)}
+    bad = {3 * i + 1: " ".join(f"w{i}x{k}***" for k in range(12)) for i in range(200, 230)}
+    few = {3 * i: text for i, text in enumerate([*list(good.values())[:60], *list(bad.values())[:9]])}
+    labels = spark.createDataFrame([(i, int("*" not in t), 0) for i, t in (good | bad | few).items()], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good_documents(documents(good | bad | few), labels).collect()}
+    assert kept == set(good) | set(few)  # 60 good documents can't prove a cutoff
+
+
 def test_binomial_tail():
     assert abs(quality.at_most(1, 3, 0.5) - 0.5) < 1e-12
     assert abs(quality.at_most(0, 100, 0.01) - 0.99 ** 100) < 1e-12

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ MAX_REPEAT_PERCENT = 20
 
 #: The largest share of good documents of a stratum that all rules together may reject.
 MAX_FALSE_REJECTION = 0.05
-#: The chance that any cutoff breaks its share of that limit.
+#: The chance that the cutoffs of any stratum break that limit.
 ERROR_CHANCE = 0.05
 #: A cutoff must reject this many times as large a share of bad documents as of good ones.
 GAIN = 5.0
@@ -104,36 +105,57 @@ def at_most(k: int, n: int, rate: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in logs))
 
 
+def _step(rule: str) -> Column:
+    """The first step at which a rule rejects a document, if each step takes the next smaller cutoff; null if none does."""
+    grid = RULES[rule][2]
+    passed = sum(((ratio(rule) <= cutoff).cast("int") for cutoff in grid), F.lit(0))
+    return F.when(passed < len(grid), passed)
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                    error_chance: float = ERROR_CHANCE) -> list[tuple[str, dict[str, float]]]:
-    """For each stratum of ``measured``, the cutoff of every rule that may be used there.
+    """For each stratum of ``measured`` with labels, the cutoff of every rule that may be used there.
 
     All labelled documents (``labels``: ``doc_id``, ``quality``) are the
-    holdout. A cutoff qualifies if an exact binomial test shows that it rejects
-    no more than the rule's share of good documents. Each test runs at
-    ``error_chance`` divided by the number of tests over all strata, rules and
-    cutoffs, so all the limits hold together. Of the cutoffs that qualify, the
-    one that tells bad from good documents best is taken; a rule without one is
-    not used. Documents with contradicting or null labels are left out.
+    holdout. Each choice of rules is a sequence of tests: it begins with the
+    largest cutoffs and makes all of them smaller step by step. An exact
+    binomial test has to show that the rules together reject no more than
+    ``max_false_rejection`` of the good documents; the first failure ends the
+    sequence. So a sequence needs ``error_chance`` only once, divided by the
+    number of sequences over all strata, and all the limits hold together. Of
+    the cutoffs that pass, those that tell bad from good documents best are
+    taken. A stratum has none if no test passes (with four strata, it needs 167
+    good documents) or if none tells them apart. Documents with contradicting
+    or null labels are left out.
     """
-    tests = [(rule, cutoff) for rule, (_, _, grid) in RULES.items() for cutoff in grid]
+    choices = sorted((c for n in range(1, len(RULES) + 1) for c in combinations(RULES, n)), key=len)
     marks = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("good"), F.max("quality").alias("most")).where("good = most").select("doc_id", "good"))
-    counts = (measured.where("not base_failed").join(marks, "doc_id").groupBy("stratum", "good")
-              .agg(F.count("*"), *[F.count_if(ratio(rule) > cutoff) for rule, cutoff in tests]).collect())
-    by = {(r[0], r[1]): r[2:] for r in counts}
-    strata = sorted({s for s, _ in by})
-    level = error_chance / max(1, len(strata) * len(tests))
+    steps = (measured.where("not base_failed").join(marks, "doc_id").select("stratum", "good", *[_step(rule).alias(rule) for rule in RULES])
+             .groupBy("stratum", "good", *RULES).agg(F.count("*").alias("n")))
+    first = F.array(*[F.array_min(F.array(*choice)) for choice in choices])
+    counts = (steps.select("stratum", "good", "n", F.posexplode(first).alias("choice", "step"))
+              .groupBy("stratum", "good", "choice", "step").agg(F.sum("n").alias("n")).collect())
+    longest = max(len(grid) for _, _, grid in RULES.values())
+    by: dict[tuple[str, int], np.ndarray] = {}
+    for r in counts:
+        table = by.setdefault((r.stratum, r.good), np.zeros((len(choices), longest + 1), np.int64))
+        table[r.choice, longest if r.step is None else r.step] = r.n
+    strata, none = sorted({s for s, _ in by}), np.zeros((len(choices), longest + 1), np.int64)
+    level = error_chance / max(1, len(strata) * len(choices))
     chosen = []
     for stratum in strata:
-        good, bad = by.get((stratum, 1), (0,) * (len(tests) + 1)), by.get((stratum, 0), (0,) * (len(tests) + 1))
-        best: dict[str, tuple[float, float]] = {}
-        for i, (rule, cutoff) in enumerate(tests, 1):
-            if at_most(good[i], good[0], max_false_rejection / len(RULES)) <= level:
-                gain = bad[i] / max(1, bad[0]) - GAIN * good[i] / good[0]
-                if gain > 0 and gain >= best.get(rule, (0.0, 0.0))[0]:
-                    best[rule] = (gain, cutoff)
-        chosen.append((stratum, {rule: cutoff for rule, (_, cutoff) in best.items()}))
+        good, bad = (np.cumsum(by.get((stratum, label), none), axis=1).tolist() for label in (1, 0))
+        best, cutoffs = 0.0, {}
+        for i, choice in enumerate(choices):
+            n_good, n_bad = good[i][-1], bad[i][-1]
+            for step in range(longest):
+                if at_most(good[i][step], n_good, max_false_rejection) > level:
+                    break
+                gain = bad[i][step] / max(1, n_bad) - GAIN * good[i][step] / n_good
+                if gain > best:
+                    best, cutoffs = gain, {rule: RULES[rule][2][max(0, len(RULES[rule][2]) - 1 - step)] for rule in choice}
+        chosen.append((stratum, cutoffs))
     return chosen
 
 
