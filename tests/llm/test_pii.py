@@ -46,6 +46,14 @@ def test_strict_kinds_match_a_direct_search(documents, odd_texts):
     assert "secret:0:" in got[23].spans and "secret:0:" in got[31].spans
 
 
+def test_long_names_and_values_of_credentials_are_masked_whole(documents):
+    texts = TEXTS | {60: "aws_secret_access_key=" + "Ab3/" * 10 + " end", 61: "token=" + "a1b2" * 100 + " end",
+                     62: "a_" * 100_000 + " = " + "b" * 5, 63: "a=" * 50_000}
+    got = {r.doc_id: r.text for r in pii.mask_personal_data(documents(texts)).collect()}
+    assert got[60] == got[61] == "<secret> end"
+    assert got[62] == texts[62] and got[63] == texts[63]
+
+
 def test_masked_texts_hold_no_personal_data(documents, odd_texts):
     texts = odd_texts | TEXTS
     docs = documents(texts)

@@ -29,7 +29,7 @@ STRICT = {
 
 #: Patterns of candidates that need the labelers' word.
 WEAK = {
-    "secret": r"(?<![A-Za-z0-9_])[A-Za-z_]{3,20} ?[=:] ?[\"']?[A-Za-z0-9_/+-]{12,200}+[\"']?",
+    "secret": r"(?<![A-Za-z0-9_])[A-Za-z_]{3,}+ ?[=:] ?[\"']?[A-Za-z0-9_/+-]{12,}+[\"']?",
     "number": r"(?<![+0-9A-Za-z.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z-])",
 }
 
