@@ -1,14 +1,13 @@
 """Readers for the delimited report files the jobs start from.
 
 * Daily campaign performance CSV: two preamble lines, the header on line 3.
-* Tab-separated ad quality reports: the same layout, blank lines skipped, and
-  a line that does not parse rejects its file.
+* Tab-separated ad quality reports: the same layout; a file that is not whole
+  fails the read.
 * UTF-16 editor exports: tab-separated with a byte-order mark, header on line
   1, all text; short rows are padded with empty fields.
 
-Files with a preamble are read whole (``wholetext``) so each line keeps its
-number; parallelism comes from the number of files. Only a header line, when
-checked, is ever compared on the driver.
+Columns go by header name, in any order. Spark splits large files, and every
+part is parsed where it is read (see :mod:`tidewater.sources.delivered_files`).
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidewater.sources.delivered_files import folder_records
 
 
 def file_name_of(path: Column) -> Column:
@@ -26,39 +26,14 @@ def file_name_of(path: Column) -> Column:
     return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
 
 
-def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(file_name, file_modified, line_no, line) for every line of every file; line_no is 1-based."""
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    files = files.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-                         F.col("_metadata.file_modification_time").alias("file_modified"), "value")
-    lines = files.select("file_name", "file_modified",
-                         F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", "file_modified", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
-def _parse_fields(line: Column, columns: Sequence[str], sep: str, failfast: bool) -> Column:
-    schema = ", ".join(f"`c{i}` STRING" for i in range(len(columns)))
-    opts = {"sep": sep, "mode": "FAILFAST" if failfast else "PERMISSIVE"}
-    return F.from_csv(line, schema, opts)
-
-
-def read_preamble_table(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                        header_line: int = 3, sep: str = ",", failfast: bool = False) -> DataFrame:
-    """Lines after the header of each file, split into ``columns`` (all text).
-
-    ``columns`` are the output names of the header's fields, in file order.
-    Blank lines are skipped. With ``failfast`` a malformed line fails the read.
-    """
-    lines = numbered_lines(spark, paths).where((F.col("line_no") > header_line) & (F.trim("line") != ""))
-    parsed = lines.withColumn("_f", _parse_fields(F.col("line"), columns, sep, failfast))
-    return parsed.select("file_name", "file_modified", "line_no",
-                         *[F.col(f"_f.c{i}").alias(c) for i, c in enumerate(columns)])
+def _report_rows(records: DataFrame, lines_above: int) -> DataFrame:
+    """``records`` with their file's name; ``line_no`` numbers them, after the lines above and without empty lines."""
+    return records.select(file_name_of(F.col("file_path")).alias("file_name"), F.col("file_modified").cast("timestamp_ntz").alias("file_modified"),
+                          (F.col("record_no") + lines_above).alias("line_no"), "fields")
 
 
-def header_of(spark: SparkSession, path: str, header_line: int = 3) -> str:
-    """The header line of one file (checked on the driver before a read)."""
-    row = (numbered_lines(spark, path).where(F.col("line_no") == header_line).select("line").first())
-    return row["line"] if row else ""
+def _field(name: str) -> Column:
+    return F.coalesce(F.col("fields")[name], F.lit(""))
 
 
 # -- daily performance CSV ------------------------------------------------------------
@@ -72,10 +47,11 @@ def read_performance_csv(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 
     The account id is the number after 'Campaign performance ' in the file name.
     """
-    t = read_preamble_table(spark, paths, PERF_COLUMNS, header_line=3, sep=",")
+    t = _report_rows(folder_records(spark, paths, ",", preamble=2), 3)
     account = F.regexp_extract("file_name", r"Campaign performance (\d+)", 1).try_cast("long")
     return t.select(F.xxhash64("file_name", "line_no").alias("line_id"), account.alias("account_id"),
-                    "campaign", "file_name", "line_no", *[c for c in PERF_COLUMNS if c != "campaign"])
+                    _field("Campaign").alias("campaign"), "file_name", "line_no",
+                    *[_field(h).alias(c) for h, c in zip(PERF_HEADER, PERF_COLUMNS) if c != "campaign"])
 
 
 # -- ad quality report TSV -----------------------------------------------------------
@@ -86,38 +62,34 @@ AD_REPORT_HEADER = (("Day", "Account", "Campaign", "Ad group", "Ad type", "Final
                     + tuple(f"Description {i}" for i in range(1, DESCRIPTIONS + 1))
                     + ("Custom parameter", "Device", "Country", "Impr.", "Clicks", "Cost", "Conversions",
                        "Revenue", "Quality Score", "Ad relevance"))
-_AD_TEXT = (("day", "account_id", "campaign", "ad_group", "ad_type", "final_url")
-            + tuple(f"h{i}" for i in range(1, HEADLINES + 1))
-            + tuple(f"d{i}" for i in range(1, DESCRIPTIONS + 1))
-            + ("custom_parameter", "device", "country", "impressions", "clicks", "cost", "conversions",
-               "revenue", "quality_score", "ad_relevance"))
 
 
 def read_ad_report_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Tab-separated ad report files as rows of the ``ad_daily`` shape.
 
-    A line that does not split into the header's fields fails the read, so a
-    corrupt file is rejected rather than half-loaded. ``row_id`` is derived
-    from the file and line, ``loaded_at`` is the file's modification time.
+    A file with an unclosed quote, or with a record whose field count differs
+    from the header's, fails the read, so a corrupt file is rejected rather than
+    half-loaded. ``row_id`` is derived from the file and line, ``loaded_at`` is
+    the file's modification time.
     """
-    t = read_preamble_table(spark, paths, _AD_TEXT, header_line=3, sep="\t", failfast=True)
+    records = folder_records(spark, paths, "\t", preamble=2, whole_only=True)
+    whole = F.when(F.col("record_no").isNull(), F.raise_error(F.concat(F.lit("not a whole file: "), F.col("file_path"))).cast("boolean")).otherwise(F.lit(True))
+    t = _report_rows(records.where(whole), 3)
 
-    def empty_null(c: str) -> Column:
-        return F.when(F.col(c) != "", F.col(c))
+    def number(header: str, kind: str) -> Column:
+        return F.when(_field(header) != "", _field(header)).cast(kind)
 
     return t.select(
-        F.xxhash64("file_name", "line_no").alias("row_id"),
-        F.col("account_id").cast("long").alias("account_id"),
-        F.col("day").cast("date").alias("day"),
-        "campaign", "ad_group", "ad_type", "final_url",
-        F.array(*[F.col(f"h{i}") for i in range(1, HEADLINES + 1)]).alias("headlines"),
-        F.array(*[F.col(f"d{i}") for i in range(1, DESCRIPTIONS + 1)]).alias("descriptions"),
-        "custom_parameter", "device", "country",
-        empty_null("impressions").cast("long").alias("impressions"),
-        empty_null("clicks").cast("long").alias("clicks"),
-        *[empty_null(c).cast("double").alias(c) for c in ("cost", "conversions", "revenue")],
-        "quality_score", "ad_relevance",
-        F.col("file_modified").cast("timestamp_ntz").alias("loaded_at"))
+        F.xxhash64("file_name", "line_no").alias("row_id"), number("Account", "long").alias("account_id"),
+        _field("Day").try_cast("date").alias("day"), _field("Campaign").alias("campaign"), _field("Ad group").alias("ad_group"),
+        _field("Ad type").alias("ad_type"), _field("Final URL").alias("final_url"),
+        F.array(*[_field(f"Headline {i}") for i in range(1, HEADLINES + 1)]).alias("headlines"),
+        F.array(*[_field(f"Description {i}") for i in range(1, DESCRIPTIONS + 1)]).alias("descriptions"),
+        _field("Custom parameter").alias("custom_parameter"), _field("Device").alias("device"), _field("Country").alias("country"),
+        number("Impr.", "long").alias("impressions"), number("Clicks", "long").alias("clicks"),
+        *[number(h, "double").alias(h.lower()) for h in ("Cost", "Conversions", "Revenue")],
+        _field("Quality Score").alias("quality_score"), _field("Ad relevance").alias("ad_relevance"),
+        F.col("file_modified").alias("loaded_at"))
 
 
 # -- UTF-16 editor exports ------------------------------------------------------------
@@ -134,25 +106,15 @@ EXPORT_HEADER = {
 
 
 def read_editor_exports(spark: SparkSession, paths: str | Sequence[str],
-                        header: dict[str, str] = EXPORT_HEADER) -> DataFrame:
+                        header: dict[str, str] = EXPORT_HEADER, encoding: str = "utf-16-le") -> DataFrame:
     """UTF-16 tab-separated editor exports in the shape of ``export_rows``.
 
-    ``multiLine`` decoding keeps each file in one task and its rows in file
-    order, so a row's line number is its rank inside the file plus the header.
-    Short rows are padded with '' and extra fields dropped.
+    Short rows are padded with '' and extra fields dropped. Files of the other
+    byte order need ``encoding='utf-16-be'``; the wrong one is an error.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = (spark.read.option("sep", "\t").option("header", True).option("encoding", "UTF-16")
-          .option("multiLine", True).option("escape", '"').option("enforceSchema", False)
-          .schema(schema).csv(paths if isinstance(paths, str) else list(paths)))
-    df = df.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in header.items()],
-                   file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-                   F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
-                   F.monotonically_increasing_id().alias("_seq"))
-    firsts = df.groupBy("file_name").agg(F.min("_seq").alias("_first"))
-    out = df.join(firsts, "file_name").withColumn("line_no", F.col("_seq") - F.col("_first") + 2)
-    return out.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "file_modified",
-                      "line_no", *header.values())
+    t = _report_rows(folder_records(spark, paths, "\t", encoding), 1)
+    return t.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "file_modified",
+                    "line_no", *[_field(h).alias(c) for h, c in header.items()])
 
 
 def latest_export_path(spark: SparkSession, pattern: str) -> str:
