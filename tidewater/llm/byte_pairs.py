@@ -22,7 +22,9 @@ from tidewater.llm.text_blocks import TextBlock, map_texts, ranges, text_blocks
 from tidewater.sources.tables import read_table
 
 #: Pieces whose ids a task remembers, and their longest length in bytes.
-REMEMBERED, REMEMBERED_BYTES = 800_000, 64
+REMEMBERED, REMEMBERED_BYTES = 400_000, 64
+#: Tokens that are decoded at once.
+DECODED = 1 << 18
 #: Longer pieces are merged with a heap, whose time hardly grows faster than their length.
 LONG_PIECE = 200
 
@@ -176,6 +178,7 @@ class BytePairs(dict):
         super().__init__()
         self.rank_file = rank_file
         self.ranks: dict[bytes, int] = {}
+        self.scanner: PieceScanner | None = None
 
     def __reduce__(self):
         return type(self), (self.rank_file,)
@@ -191,7 +194,6 @@ class BytePairs(dict):
         self.lengths = np.array([len(t) for t in tokens])
         self.first = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.scanner = PieceScanner()
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = array("i", merge_pairs(piece, self.ranks)).tobytes()
@@ -204,6 +206,7 @@ class BytePairs(dict):
     def encode(self, block: TextBlock) -> tuple[pa.Array, pa.Array]:
         """For each text its token ids, and the byte at which each token begins."""
         self.load()
+        self.scanner = self.scanner or PieceScanner()
         data, bounds = block.data.tobytes(), block.bounds
         try:
             characters = data.decode()
@@ -227,13 +230,18 @@ class BytePairs(dict):
     def decode(self, ids: pa.ListArray, begins: pa.ListArray) -> pa.Array:
         """The bytes of each text: every token is written where it began."""
         self.load()
-        counts = ids.value_lengths().to_numpy()
+        cuts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
         ids, begins = (x.flatten().to_numpy() for x in (ids, begins))
-        lengths = self.lengths[ids]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        # A text ends where its last token does.
+        last = cuts[1:] - 1
+        sizes = np.where(np.diff(cuts) > 0, begins[last] + self.lengths[ids[last]], 0) if len(ids) else np.zeros(len(last), np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
         out = np.empty(int(ends[-1]), np.uint8)
-        out[ranges(begins + np.repeat(ends[:-1], counts), lengths)] = self.bytes[ranges(self.first[ids], lengths)]
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(out)]).cast(pa.binary())
+        for at in range(0, len(ids), DECODED):
+            some = ids[at:at + DECODED]
+            text = np.searchsorted(cuts, np.arange(at, at + len(some)), "right") - 1
+            out[ranges(begins[at:at + DECODED] + ends[text], self.lengths[some])] = self.bytes[ranges(self.first[some], self.lengths[some])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(out)]).cast(pa.binary())
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
