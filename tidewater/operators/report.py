@@ -8,7 +8,8 @@ lazy Spark plan:
    aggregation runs before the shuffle, so a hot key costs one row per task;
 3. ``having`` per cell;
 4. the pivot as conditional aggregation over the (small) cell table, with
-   fixed or discovered column values;
+   fixed or discovered column values; with more values than a table can have
+   columns, the report keeps one row per cell;
 5. a total row per slice, summed over the kept row keys before the cut;
 6. ``row_number`` per slice for the sort and the top-N cut. Spark plans the
    cut as a per-partition group limit before the window's shuffle.
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.caller_aggregates import Steps, aggregate_by_steps, group_text
 from tidewater.operators.ordering import with_group_position
 from tidewater.sources.tables import work_root
 
@@ -38,7 +40,7 @@ _GRAINS = {
     "y": "year", "year": "year",
 }
 
-# Most pivot values looked up from the data, as in Spark's own pivot.
+# Most values that are looked up from the data and become columns, as in Spark's own pivot.
 MAX_PIVOT_VALUES = 10_000
 
 
@@ -84,15 +86,14 @@ class Dimension:
 class Measure:
     """A named aggregate. ``numeric`` measures take part in totals.
 
-    ``grouped_python`` marks a grouped-aggregate pandas UDF; Spark cannot mix
-    those with built-in aggregates in one ``agg``, so they run in their own
-    aggregate and are joined back on the (NULL-safe) group keys.
+    With ``steps``, ``agg`` is a column of input values, which a caller's own
+    Python functions aggregate (see :mod:`tidewater.operators.caller_aggregates`).
     """
 
     name: str
     agg: Column
     numeric: bool = True
-    grouped_python: bool = False
+    steps: Steps | None = None
 
 
 def _c(x) -> Column:
@@ -182,6 +183,7 @@ class ReportSpec:
     limit: int | None = None
     totals: bool = False
     pivot_values: Sequence[tuple] | None = None
+    long_form: bool = False
     pivot_label: Callable[[str, Sequence[str]], str] = field(default=default_label)
 
 
@@ -219,14 +221,11 @@ def aggregate_cells(df: DataFrame, spec: ReportSpec) -> DataFrame:
         base = base.where(where)
     metrics = list(spec.metrics) or [count_rows("rows")]
     keys = [d.key for d in dims]
-    builtin = [m for m in metrics if not m.grouped_python] or [count_rows("_rows")]
+    builtin = [m for m in metrics if m.steps is None] or [count_rows("_rows")]
     cells = base.groupBy(*keys).agg(*[m.agg.alias(m.name) for m in builtin])
-    python = [m for m in metrics if m.grouped_python]
-    if python:
-        extra = base.groupBy(*keys).agg(*[m.agg.alias(m.name) for m in python[:1]])
-        for m in python[1:]:
-            extra = _join_on_keys(extra, base.groupBy(*keys).agg(m.agg.alias(m.name)), keys)
-        cells = _join_on_keys(cells, extra, keys)
+    own = {m.name: (m.agg, m.steps) for m in metrics if m.steps is not None}
+    if own:
+        cells = cells.withColumn("_group", group_text(keys)).join(aggregate_by_steps(base, keys, own), "_group")
     cells = cells.select(*keys, *[m.name for m in metrics])
     having = _predicate(spec.having)
     if having is not None:
@@ -242,16 +241,17 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def _pivot_values(cells: DataFrame, col_keys: list[str], spec: ReportSpec) -> list[tuple]:
+def _pivot_values(cells: DataFrame, col_keys: list[str], spec: ReportSpec) -> list[tuple] | None:
+    """The column values; None if the report is to keep one row per cell."""
+    if spec.long_form:
+        return None
     if spec.pivot_values is not None:
         return [tuple(v) if isinstance(v, (tuple, list)) else (v,) for v in spec.pivot_values]
     # Only the distinct labels come back to the driver, as with Spark's pivot.
     present = cells.where(functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in col_keys]))
     labels = (present.select(*col_keys).distinct()
               .orderBy(*col_keys).limit(MAX_PIVOT_VALUES + 1).collect())
-    if len(labels) > MAX_PIVOT_VALUES:
-        raise ValueError(f"more than {MAX_PIVOT_VALUES} pivot values; pass pivot_values")
-    return [tuple(r) for r in labels]
+    return [tuple(r) for r in labels] if len(labels) <= MAX_PIVOT_VALUES else None
 
 
 def _label_key(col_keys: list[str], value: tuple) -> Column:
@@ -259,8 +259,59 @@ def _label_key(col_keys: list[str], value: tuple) -> Column:
                             [F.col(k) == F.lit(v) for k, v in zip(col_keys, value)])
 
 
+def _with_positions(table: DataFrame, slice_keys: list[str], order: list[Column], k: int | None) -> DataFrame:
+    """``table`` with each row's ``position`` in its slice, cut after the first ``k``."""
+    if order and k is not None:
+        # A top-N cut: Spark keeps each task's first k rows per slice before the shuffle.
+        w = Window.partitionBy(*slice_keys).orderBy(*order) if slice_keys else Window.orderBy(*order)
+        return table.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    if order:
+        # Every row is ranked: number them without sorting a whole slice in one task.
+        return with_group_position(table, slice_keys, order)
+    return table.withColumn("position", F.lit(None).cast("int"))
+
+
+def _directed(target: Column, s: SortBy) -> Column:
+    return target.asc_nulls_last() if s.ascending else target.desc_nulls_last()
+
+
+def _long_report(cells: DataFrame, spec: ReportSpec, slice_keys: list[str], row_keys: list[str], col_keys: list[str],
+                 metrics: Sequence[Measure], k: int | None) -> DataFrame:
+    """The report with one row per cell: column values stay values of the columns ``col_keys``.
+
+    Rows have the positions that they have in the wide form. A total row per
+    slice and column value adds up the cells before the cut.
+    """
+    keys, names = slice_keys + row_keys, [m.name for m in metrics]
+    present = cells.where(functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in col_keys]))
+    sorted_by = [s.name for s in spec.sort_by if s.name in names]
+    unknown = {s.name for s in spec.sort_by} - set(names) - set(row_keys)
+    if unknown:
+        raise ValueError(f"unknown sort keys {sorted(unknown)}")
+    first = present.agg(F.min(F.struct(*col_keys))).scalar() if sorted_by else None
+    table = cells.groupBy(*keys).agg(F.count("*").alias("_n"), *[
+        F.max(F.when(F.struct(*col_keys) == first, F.col(name))).alias(f"_by_{name}") for name in dict.fromkeys(sorted_by)])
+    order = [_directed(F.col(f"_by_{s.name}" if s.name in names else s.name), s) for s in spec.sort_by]
+    places = _with_positions(table, slice_keys, order + [F.col(c).asc_nulls_last() for c in row_keys], k).select(*keys, "position")
+    out = slice_keys + row_keys + col_keys + names + ["is_total", "position"]
+    result = _join_on_keys(present, places, keys).withColumn("is_total", F.lit(False)).select(*out)
+    if spec.totals:
+        kinds = {f.name: f.dataType for f in cells.schema}
+        sums = [F.coalesce(F.sum(m.name), F.lit(0)).cast(kinds[m.name]).alias(m.name) if m.numeric
+                else F.first(F.lit(None).cast(kinds[m.name])).alias(m.name) for m in metrics]
+        totals = present.groupBy(*slice_keys, *col_keys).agg(*sums).withColumns(
+            {c: F.lit(None).cast(kinds[c]) for c in row_keys} | {"is_total": F.lit(True), "position": F.lit(None).cast("int")})
+        result = result.unionByName(totals.select(*out))
+    return result
+
+
 def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Run ``spec`` over ``df`` and return the shaped report as one DataFrame."""
+    """Run ``spec`` over ``df`` and return the shaped report as one DataFrame.
+
+    Values of ``columns`` become columns of the result. With ``long_form``, or
+    if more than ``MAX_PIVOT_VALUES`` values are found, they stay in rows: one
+    row per cell, in which the column keys stand beside the row keys.
+    """
     rows, cols, slicers = _dims(spec.rows), _dims(spec.columns), _dims(spec.slicers)
     row_keys = [d.key for d in rows]
     col_keys = [d.key for d in cols]
@@ -275,10 +326,14 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
         work_root(df.sparkSession)
         cells = cells.checkpoint(eager=True)
 
+    cut = [n for n in (spec.topn, spec.limit) if n is not None]
+    k = min(cut) if cut else None
     metric_cols: list[str] = []
     sort_cols: dict[str, Column] = {}
     if col_keys:
         values = _pivot_values(cells, col_keys, spec)
+        if values is None:
+            return _long_report(cells, spec, slice_keys, row_keys, col_keys, metrics, k)
         labelled = [(m.name, v, spec.pivot_label(m.name, [str(x) for x in v]))
                     for m in sorted(metrics, key=lambda m: m.name) for v in values]
         aggs = [F.max(F.when(_label_key(col_keys, v), F.col(name))).alias(label)
@@ -313,22 +368,10 @@ def run_report(df: DataFrame, spec: ReportSpec) -> DataFrame:
             target = sort_cols[s.name]
         else:
             raise ValueError(f"unknown sort key {s.name!r}")
-        order.append(target.asc_nulls_last() if s.ascending else target.desc_nulls_last())
+        order.append(_directed(target, s))
     order += [F.col(k).asc_nulls_last() for k in row_keys]
 
-    cut = [n for n in (spec.topn, spec.limit) if n is not None]
-    k = min(cut) if cut else None
-    details = table.withColumn("is_total", F.lit(False))
-    if order and k is not None:
-        # A top-N cut: Spark keeps each task's first k rows per slice before the shuffle.
-        w = Window.partitionBy(*slice_keys).orderBy(*order) if slice_keys else Window.orderBy(*order)
-        details = details.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    elif order:
-        # Every row is ranked: number them without sorting a whole slice in one task.
-        details = with_group_position(details, slice_keys, order)
-    else:
-        details = details.withColumn("position", F.lit(None).cast("int"))
-
+    details = _with_positions(table.withColumn("is_total", F.lit(False)), slice_keys, order, k)
     out_cols = slice_keys + row_keys + metric_cols + ["is_total", "position"]
     result = details.select(*out_cols)
     if spec.totals:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import predicates as P
+from tidewater.operators.caller_aggregates import Steps
 from tidewater.operators.report import (
     Dimension,
     aggregate_cells,
@@ -219,24 +220,33 @@ def report_sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(read_table(spark, data_dir, "ad_daily"), spec)
 
 
-def cost_spread_measure(name: str = "cost_iqr") -> Measure:
-    """Example caller aggregate: interquartile range of cost, as a grouped pandas UDF."""
-    @F.pandas_udf("double")
-    def iqr(cost: pd.Series) -> float:
-        c = cost.dropna()
-        return float(c.quantile(0.75) - c.quantile(0.25)) if len(c) else float("nan")
+def top_share_measure(name: str, column: str, n: int = 10) -> Measure:
+    """A caller's aggregate: the share of a sum that its ``n`` largest values make up; null if the sum is 0.
 
-    return Measure(name, iqr(F.col("cost")), grouped_python=True)
+    Its state is a sum and ``n`` values, however many rows a group has.
+    """
+    def partial(values: pd.Series) -> tuple[float, list[float]]:
+        return float(values.sum()), values.dropna().nlargest(n).tolist()
+
+    def merge(a: tuple[float, list[float]], b: tuple[float, list[float]]) -> tuple[float, list[float]]:
+        return a[0] + b[0], sorted(a[1] + b[1], reverse=True)[:n]
+
+    return Measure(name, F.col(column).cast("double"), steps=Steps(partial, merge, lambda s: sum(s[1]) / s[0] if s[0] else None))
 
 
 def custom_report_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly campaign report with a caller expression (profit margin) and a caller aggregate (cost IQR)."""
+    """Monthly campaign report with a caller's expressions (profit margin, spread of cost) and a caller's aggregate.
+
+    The spread is the distance between the quartiles of cost; the aggregate is
+    the share of cost that the ten costliest rows make up.
+    """
     margin = F.try_divide(F.col("revenue") - F.col("cost"), F.col("revenue"))
     spec = ReportSpec(
         rows=[Dimension("campaign")],
         slicers=[Dimension("day", "month", alias="month")],
         metrics=[total_of("clicks", "clicks"), row_measure("margin", margin, "mean"),
-                 cost_spread_measure()],
+                 Measure("cost_iqr", F.percentile("cost", 0.75) - F.percentile("cost", 0.25)),
+                 top_share_measure("top_cost_share", "cost")],
         sort_by=[SortBy("clicks")],
     )
     return run_report(read_table(spark, data_dir, "ad_daily"), spec)
