@@ -22,9 +22,9 @@ from tidewater.llm.text_blocks import TextBlock, map_texts, ranges, text_blocks
 from tidewater.sources.tables import read_table
 
 #: Pieces whose ids a task remembers, and their longest length in bytes.
-REMEMBERED, REMEMBERED_BYTES = 400_000, 64
-#: Tokens that are decoded at once.
-DECODED = 1 << 18
+REMEMBERED, REMEMBERED_BYTES = 300_000, 64
+#: Texts and tokens that are decoded at once.
+DECODED_ROWS, DECODED = 1_000, 1 << 18
 #: Longer pieces are merged with a heap, whose time hardly grows faster than their length.
 LONG_PIECE = 200
 
@@ -225,7 +225,7 @@ class BytePairs(dict):
         cuts = np.searchsorted(begins, bounds)
         begins -= np.repeat(bounds[:-1], np.diff(cuts))
         cuts = pa.array(cuts, pa.int32())
-        return pa.ListArray.from_arrays(cuts, pa.array(ids)), pa.ListArray.from_arrays(cuts, pa.array(begins))
+        return pa.ListArray.from_arrays(cuts, pa.array(ids)), pa.ListArray.from_arrays(cuts, pa.array(begins.astype(np.int32)))
 
     def decode(self, ids: pa.ListArray, begins: pa.ListArray) -> pa.Array:
         """The bytes of each text: every token is written where it began."""
@@ -253,7 +253,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     the text and back. A null text counts as empty and has no tokens; bytes that
     are no valid UTF-8 become U+FFFD. Repeated rows stay repeated.
     """
-    found = map_texts(docs, ["doc_id"], BytePairs(rank_file).encode, "ids array<int>, begins array<long>")
+    found = map_texts(docs, ["doc_id"], BytePairs(rank_file).encode, "ids array<int>, begins array<int>")
     return found.select(F.col("row.doc_id").alias("doc_id"), "ids", "begins")
 
 
@@ -263,7 +263,9 @@ def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pairs.decode(batch.column(1), batch.column(2))], names=["doc_id", "ids", "decoded"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                keys, ids, begins = batch.slice(at, DECODED_ROWS).columns
+                yield pa.RecordBatch.from_arrays([keys, ids, pairs.decode(ids, begins)], names=["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids", "begins").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
