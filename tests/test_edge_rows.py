@@ -24,10 +24,19 @@ def test_deliveries_that_share_days_land_every_row_in_either_order(spark, data_r
     for order in ("ab", "baab"):
         for name in order:
             ingest.ingest_ad_report(spark, halves[name], f"{scratch}/{order}", name)
-        landed = ingest.read_ad_report_table(spark, f"{scratch}/{order}", ["row_id"]).collect()
+        landed = ingest.read_ad_report_table(spark, f"{scratch}/{order}", ad.schema).collect()
         assert sorted(r.row_id for r in landed) == wanted
 
 
+def test_a_larger_or_smaller_rerun_replaces_its_delivery(spark, data_root, scratch):
+    ad = read_table(spark, f"{data_root}/sf0.001", "ad_daily")
+    days = sorted(r.day for r in ad.select("day").distinct().collect())
+    for rows in (ad.where("row_id % 2 = 0"), ad, ad.where(F.col("day") != days[0])):
+        ingest.ingest_ad_report(spark, rows, f"{scratch}/table", "01")
+        landed = ingest.read_ad_report_table(spark, f"{scratch}/table", ad.schema).collect()
+        assert sorted(r.row_id for r in landed) == sorted(r.row_id for r in ingest.clean_report_rows(rows).collect())
+
+
 def test_compaction_leaves_a_stopped_batch_to_its_rerun(spark, scratch):
     schema, write = StructType.fromDDL("x long"), io.batch_folder_writer(f"{scratch}/out")
     for n in range(3):

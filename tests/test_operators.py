@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,28 @@ def test_latest_by_key_counts_versions(spark):
 def test_ad_report_ingest_is_idempotent(spark, data_root, scratch):
     ad = spark.read.parquet(f"{data_root}/sf0.001/ad_daily.parquet")
     table = f"{scratch}/table"
-    first = ingest.ingest_ad_report(spark, ad, table)
-    once = sorted(map(tuple, ingest.read_ad_report_table(spark, table, ["row_id", "day"]).collect()))
-    ingest.ingest_ad_report(spark, ad, table)
-    twice = sorted(map(tuple, ingest.read_ad_report_table(spark, table, ["row_id", "day"]).collect()))
+    first = ingest.ingest_ad_report(spark, ad, table, "all")
+    once = sorted(map(tuple, ingest.read_ad_report_table(spark, table, ad.schema).select("row_id", "day").collect()))
+    ingest.ingest_ad_report(spark, ad, table, "all")
+    twice = sorted(map(tuple, ingest.read_ad_report_table(spark, table, ad.schema).select("row_id", "day").collect()))
     assert once == twice
     assert len(once) == len({r[0] for r in once})
     assert first["invalid_rows"] >= 0
 
 
+def test_upserts_write_only_the_parts_they_touch(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "PART_IDS", 100)
+    b = spark.read.parquet(f"{data_root}/sf0.001/bookings.parquet")
+    first, last = b.agg(F.min("id"), F.max("id")).first()
+    table = f"{scratch}/bookings"
+    ingest.upsert_bookings(spark, b.where(F.col("id") < last), table)
+    ingest.upsert_bookings(spark, b.where(F.col("id") == last), table)
+    assert [d for d in os.listdir(f"{table}/v=2") if d.startswith("part=")] == [f"part={last // 100}"]
+    assert len([d for d in os.listdir(f"{table}/v=1") if d.startswith("part=")]) > 1
+    got = sorted(map(tuple, ingest.bookings_table(spark, table).collect()))
+    assert got == sorted(map(tuple, ingest.latest_bookings(b).select(*ingest.SNAPSHOT_COLUMNS, "versions").collect()))
+
+
 def test_booking_upsert_reloading_changes_nothing(spark, data_root, scratch):
     b = spark.read.parquet(f"{data_root}/sf0.001/bookings.parquet")
     table = f"{scratch}/bookings"

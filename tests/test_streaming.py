@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import normalize_rows
 from tidewater.plans import logs, workbooks
-from tidewater.plans.ingest import latest_bookings
+from tidewater.plans.ingest import bookings_table, latest_bookings
 from tidewater.streaming import jobs
 
 
@@ -72,7 +72,7 @@ def test_booking_upsert_stream_ignores_late_old_versions(spark, data_root, scrat
     staged = land_in_parts(b, scratch, 3, order=F.col("fetched_at").desc())
     arrive(staged, f"{scratch}/landing")
     jobs.run_booking_upsert(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    got = jobs.booking_upsert_table(spark, f"{scratch}/out")
+    got = bookings_table(spark, f"{scratch}/out")
     want = latest_bookings(b)
     assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())
 
@@ -104,6 +104,27 @@ def test_snapshot_stream_drops_stale_snapshots(spark, scratch):
                    (4, "TableDeleted", "b", ""), (4, "TableDeleted", "c", "")]
 
 
+def test_snapshot_stream_keeps_known_tables_across_restarts(spark, scratch):
+    schema = ("seq long, workbook string, sheet string, event string, is_baseline boolean, tables array<struct<name:string,address:string>>, "
+              "address string, logged_at timestamp_ntz")
+    # The second landing repeats an old snapshot; a missing baseline flag counts as false.
+    landings = [[(1, "w", "s", "Snapshot", True, [("a", "A1")], None, None), (2, "w", "t", "Snapshot", None, [("x", "X1")], None, None)],
+                [(1, "w", "s", "Snapshot", False, [], None, None), (5, "w", "s", "Edit", False, None, "B2", None), (6, "w", "s", "Snapshot", False, [("b", "B1")], None, None)],
+                [(7, "w", "s", "Snapshot", False, [("b", "B1"), ("c", "C1")], None, None)]]
+    for i, rows in enumerate(landings):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/stage-{i}")
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        for name in os.listdir(f"{scratch}/stage-{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/stage-{i}/{name}", f"{scratch}/landing/{i}-{name}")
+        for run, kind in ((jobs.run_snapshot_diff, "tables"), (jobs.run_change_monitor, "log")):
+            run(spark, f"{scratch}/landing", f"{scratch}/{kind}", f"{scratch}/{kind}-ck")
+    expected = [(2, "TableCreated", "x"), (6, "TableCreated", "b"), (6, "TableDeleted", "a"), (7, "TableCreated", "c")]
+    assert sorted(tuple(r)[2:5] for r in jobs.table_events_table(spark, f"{scratch}/tables").collect()) == expected
+    log = jobs.change_log_table(spark, f"{scratch}/log").select("seq", "event", "name_or_addr").collect()
+    assert sorted(map(tuple, log)) == sorted([*expected, (5, "Edit", "B2")])
+
+
 def test_redemption_stream_counts_each_booking_once(spark, data_root, scratch):
     b = spark.read.parquet(f"{data_root}/sf0.001/bookings.parquet")
     staged = land_in_parts(b, scratch, 3)
@@ -121,7 +142,7 @@ def test_change_log_stream_equals_batch(spark, data_root, scratch):
     ev = spark.read.parquet(f"{data_root}/sf0.001/workbook_events.parquet")
     arrive(land_in_parts(ev, scratch, 2), f"{scratch}/landing")
     jobs.run_change_monitor(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    feed = jobs.change_feed_table(spark, f"{scratch}/out")
+    feed = jobs.change_log_table(spark, f"{scratch}/out")
     edits = jobs.change_log_rows(ev)
     assert feed.where(F.col("event").isin("Edit", "NewSheet")).count() == edits.count()
     assert set(r[0] for r in feed.select("event").distinct().collect()) <= {"Edit", "NewSheet", "TableCreated",
@@ -149,16 +170,15 @@ def test_compacted_totals_read_the_same(spark, data_root, scratch):
     assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())
 
 
-def test_compacted_booking_versions_read_the_same(spark, data_root, scratch):
+def test_booking_upsert_stream_goes_on_after_a_restart(spark, data_root, scratch):
     b = spark.read.parquet(f"{data_root}/sf0.001/bookings.parquet")
     staged = land_in_parts(b, scratch, 3, order=F.col("fetched_at").desc())
     arrive(staged[:2], f"{scratch}/landing")
     jobs.run_booking_upsert(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    assert jobs.compact_booking_upsert(spark, f"{scratch}/out") is not None
     for name in sorted(os.listdir(staged[2])):
         if name.endswith(".parquet"):
             os.link(f"{staged[2]}/{name}", f"{scratch}/landing/late-{name}")
     jobs.run_booking_upsert(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    got = jobs.booking_upsert_table(spark, f"{scratch}/out")
+    got = bookings_table(spark, f"{scratch}/out")
     want = latest_bookings(b)
     assert normalize_rows(got.collect()) == normalize_rows(want.select(*got.columns).collect())

@@ -62,7 +62,7 @@ def batch_folder_writer(path: str):
     return write
 
 
-def _list_dirs(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
     """``{n: complete}`` for sub-folders ``<prefix>n`` of ``path``; complete means ``_SUCCESS`` is there."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,7 +72,7 @@ def _list_dirs(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
     out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].removeprefix("-").isdigit():
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
             out[int(name[len(prefix):])] = done
     return out
@@ -87,9 +87,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     path = path.rstrip("/")
-    compacted = [n for n, done in _list_dirs(spark, path, "compacted=").items() if done]
+    compacted = [n for n, done in numbered_folders(spark, path, "compacted=").items() if done]
     since = max(compacted) if compacted else -1
-    batches = sorted(n for n, done in _list_dirs(spark, path, "batch_id=").items() if done and n > since)
+    batches = sorted(n for n, done in numbered_folders(spark, path, "batch_id=").items() if done and n > since)
     parts = []
     if compacted:
         parts.append(spark.read.schema(full).parquet(f"{path}/compacted={since}"))
@@ -114,7 +114,7 @@ def compact_batches(spark: SparkSession, path: str, schema: StructType,
     for whoever owns them.
     """
     rows = read_batches(spark, path, schema)
-    stopped = [n for n, done in _list_dirs(spark, path.rstrip("/"), "batch_id=").items() if not done]
+    stopped = [n for n, done in numbered_folders(spark, path.rstrip("/"), "batch_id=").items() if not done]
     if stopped:  # it will be written again, and has to stay after the snapshot
         rows = rows.where(F.col("batch_id") < min(stopped))
     newest = rows.agg(F.max("batch_id")).first()[0]

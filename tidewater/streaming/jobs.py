@@ -11,31 +11,29 @@ that arrived since, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidewater.operators.latest import latest_by_key
 from tidewater.plans import logs
-from tidewater.plans.bookings import booking_snapshot_frame
+from tidewater.plans.ingest import bookings_table, upsert_bookings
+from tidewater.plans.workbooks import LOG_SHEET, distinct_names, snapshot_rows, table_changes
 from tidewater.sources.tables import new_work_dir, read_table
 from tidewater.streaming.io import (
+    ARRIVAL,
     batch_folder_writer,
     compact_batches,
+    numbered_folders,
     read_batches,
     read_stream,
     run_available,
 )
 
 
-def _start(df: DataFrame, output: str, checkpoint: str, mode: str, trigger: dict | None):
+def _start(df: DataFrame, output: str, checkpoint: str, mode: str, trigger: dict | None, write=None):
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_folder_writer(output)))
+         .foreachBatch(write or batch_folder_writer(output)))
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
 
@@ -79,7 +77,6 @@ def stream_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- workbook change log ------------------------------------------------------------
 
 CHANGE_LOG_COLUMNS = ("seq", "time", "event", "workbook", "sheet", "name_or_addr", "more")
-LOG_SHEET = "Store"
 
 
 def change_log_rows(events: DataFrame, log_sheet: str = LOG_SHEET) -> DataFrame:
@@ -117,62 +114,48 @@ def stream_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_EVENTS_SCHEMA = ("workbook string, sheet string, seq long, event string, table_name string, "
                        "address string, logged_at timestamp_ntz")
-_STATE_SCHEMA = "known string, last_seq long"
+KNOWN_SCHEMA = "workbook string, sheet string, known_seq long, known array<struct<name:string,address:string>>"
 
 
-def _names(tables) -> dict:
-    """Table names of a snapshot in order, first address of a repeated name."""
-    out: dict = {}
-    if tables is None:
-        return out
-    for t in list(tables):
-        name = t["name"] if isinstance(t, dict) else t[0]
-        address = t["address"] if isinstance(t, dict) else t[1]
-        if name is not None and name not in out:
-            out[name] = address
-    return out
+def known_tables(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """Each sheet's last applied snapshot, as of the newest batch (or the last one ``before`` a batch)."""
+    done = [n for n, complete in numbered_folders(spark, state, "batch_id=").items() if complete and (before is None or n < before)]
+    return spark.read.schema(KNOWN_SCHEMA).parquet(f"{state}/batch_id={max(done)}") if done else spark.createDataFrame([], KNOWN_SCHEMA)
 
 
-def apply_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (workbook, sheet): apply snapshots in arrival order, emitting table creations and deletions.
+def apply_snapshots(snapshots: DataFrame, known: DataFrame) -> DataFrame:
+    """The snapshots that count, with the table lists before (``prev``) and after (``cur``) each.
 
-    State is the sheet's known table names and the highest applied seq; a
-    snapshot at or below that seq is stale and dropped. A baseline snapshot
-    only replaces the known names.
+    They are applied in order of arrival. One whose ``seq`` isn't above all that
+    its sheet has applied is stale and left out.
     """
-    known, last = ({}, None)
-    if state.exists:
-        raw, last = state.get
-        known = json.loads(raw)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_arrival_time", "_arrival_file", "_arrival_row"], kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        if last is not None and r.seq <= last:
-            continue
-        names = _names(r.tables)
-        if not r.is_baseline:
-            out += [(key[0], key[1], r.seq, "TableCreated", n, a, r.logged_at)
-                    for n, a in names.items() if n not in known]
-            out += [(key[0], key[1], r.seq, "TableDeleted", n, "", r.logged_at)
-                    for n in known if n not in names]
-        known, last = names, int(r.seq)
-    state.update((json.dumps(known), last))
-    yield pd.DataFrame(out, columns=["workbook", "sheet", "seq", "event", "table_name", "address", "logged_at"])
-
-
-def snapshot_rows(events: DataFrame, log_sheet: str = LOG_SHEET) -> DataFrame:
-    return events.where((F.col("event") == "Snapshot") & (F.col("sheet") != log_sheet))
+    arrived = Window.partitionBy("workbook", "sheet").orderBy(*ARRIVAL)
+    earlier = F.max("seq").over(arrived.rowsBetween(Window.unboundedPreceding, -1))
+    rows = (snapshots.select("workbook", "sheet", "seq", "is_baseline", "logged_at", *ARRIVAL, distinct_names(F.col("tables")).alias("cur"))
+            .join(known, ["workbook", "sheet"], "left"))
+    # greatest() passes over nulls; it is null only for a sheet's first snapshot.
+    applied = rows.withColumn("last", F.greatest(earlier, F.col("known_seq"))).where(F.col("last").isNull() | (F.col("seq") > F.col("last")))
+    return applied.withColumn("prev", F.coalesce(F.lag("cur").over(arrived), F.col("known"), F.array()))
+
+
+def _snapshot_events(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Table events of one micro-batch; the state after it is written as a folder of its own, which a rerun replaces."""
+    known = known_tables(batch.sparkSession, state, batch_id)
+    applied = apply_snapshots(snapshot_rows(batch), known)
+    newest = applied.groupBy("workbook", "sheet").agg(F.max("seq").alias("known_seq"), F.max_by("cur", "seq").alias("known"))
+    after = latest_by_key(known.unionByName(newest), ["workbook", "sheet"], "known_seq")
+    after.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+    return table_changes(applied, "logged_at")
 
 
 def run_snapshot_diff(spark: SparkSession, source: str, output: str, checkpoint: str,
                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Table creations and deletions per batch; ``output/known`` keeps each sheet's tables between batches and restarts."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_folder_writer(output)(_snapshot_events(batch, batch_id, f"{output}/known"), batch_id)
+
     events = read_stream(spark, source, _schema(spark, source), max_files_per_trigger)
-    snaps = snapshot_rows(events).select("workbook", "sheet", "seq", "is_baseline", "tables", "logged_at",
-                                         "_arrival_time", "_arrival_file", "_arrival_row")
-    diffs = snaps.groupBy("workbook", "sheet").applyInPandasWithState(
-        apply_snapshots, TABLE_EVENTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_available(_start(diffs, output, checkpoint, "append", trigger))
+    run_available(_start(events, output, checkpoint, "append", trigger, write))
 
 
 def table_events_table(spark: SparkSession, output: str) -> DataFrame:
@@ -180,7 +163,7 @@ def table_events_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table creations and deletions from a stateful stream over table-list snapshots."""
+    """Table creations and deletions from a stream of table-list snapshots that keeps each sheet's known tables."""
     work = new_work_dir(spark, "snapshot-diff")
     run_snapshot_diff(spark, _table_path(data_dir, "workbook_events"), f"{work}/out", f"{work}/checkpoint")
     return table_events_table(spark, f"{work}/out").drop("logged_at")
@@ -188,25 +171,21 @@ def stream_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_change_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """The whole monitor: edits/new sheets and table changes into one change log."""
-    run_change_log(spark, source, f"{output}/edits", f"{checkpoint}/edits", trigger, max_files_per_trigger)
-    run_snapshot_diff(spark, source, f"{output}/tables", f"{checkpoint}/tables", trigger, max_files_per_trigger)
+    """The whole monitor: edits, new sheets and table changes go to one change log, in one pass over the events."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables = _snapshot_events(batch, batch_id, f"{output}/known").select(
+            "seq", F.col("logged_at").alias("time"), "event", "workbook", "sheet", F.col("table_name").alias("name_or_addr"), F.col("address").alias("more"))
+        batch_folder_writer(output)(change_log_rows(batch).unionByName(tables), batch_id)
 
-
-def change_feed_table(spark: SparkSession, output: str) -> DataFrame:
-    edits = change_log_table(spark, f"{output}/edits")
-    tables = table_events_table(spark, f"{output}/tables").select(
-        "seq", F.col("logged_at").alias("time"), "event", "workbook", "sheet",
-        F.col("table_name").alias("name_or_addr"),
-        F.when(F.col("event") == "TableCreated", F.col("address")).otherwise(F.lit("")).alias("more"))
-    return edits.unionByName(tables)
+    events = read_stream(spark, source, _schema(spark, source), max_files_per_trigger)
+    run_available(_start(events, output, checkpoint, "append", trigger, write))
 
 
 def workbook_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One change log of edits, new sheets and table creations and deletions."""
     work = new_work_dir(spark, "change-feed")
     run_change_monitor(spark, _table_path(data_dir, "workbook_events"), f"{work}/out", f"{work}/checkpoint")
-    return change_feed_table(spark, f"{work}/out")
+    return change_log_table(spark, f"{work}/out")
 
 
 # -- ad report totals -------------------------------------------------------------------
@@ -252,41 +231,25 @@ def stream_ad_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- booking versions -----------------------------------------------------------------
 
-BOOKING_COLUMNS = ("id", "code", "status", "start_datetime", "end_datetime", "client_id", "service_id",
-                   "invoice_id", "fetched_at")
-BOOKING_SCHEMA = ("id long, code string, status string, start_datetime timestamp_ntz, "
-                  "end_datetime timestamp_ntz, client_id long, service_id long, invoice_id long, "
-                  "fetched_at timestamp_ntz")
-
-
 def run_booking_upsert(spark: SparkSession, source: str, output: str, checkpoint: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Merge fetched booking versions by id: each batch's newest version per id and its fetch times.
+    """Merge each batch of fetched booking versions by id into the bookings table ``output``.
 
-    Batches keep one row per (id, fetched_at); the table view keeps, per id,
-    the newest version and the number of distinct fetch times over all
-    batches, so an older version arriving late never replaces a newer one.
+    A batch writes the version of the table that has its number, so a batch
+    that runs again after a stop replaces what it wrote.
     """
-    rows = read_stream(spark, source, _schema(spark, source), max_files_per_trigger)
-    run_available(_start(rows.select(*BOOKING_COLUMNS), output, checkpoint, "append", trigger))
-
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_bookings(batch.sparkSession, batch, output, batch_id + 1)
 
-def booking_upsert_table(spark: SparkSession, output: str) -> DataFrame:
-    log = read_batches(spark, output, StructType.fromDDL(BOOKING_SCHEMA)).drop("batch_id")
-    return booking_snapshot_frame(log)
-
-
-def compact_booking_upsert(spark: SparkSession, output: str) -> int | None:
-    """Fold the written versions into one snapshot: per id, one row per distinct fetch time."""
-    return compact_batches(spark, output, StructType.fromDDL(BOOKING_SCHEMA),
-                           lambda rows: rows.dropDuplicates(["id", "fetched_at"]))
+    rows = read_stream(spark, source, _schema(spark, source), max_files_per_trigger)
+    run_available(_start(rows, output, checkpoint, "append", trigger, merge))
 
 
 def stream_booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bookings table maintained from a checkpointed stream of fetched versions."""
     work = new_work_dir(spark, "booking-upsert")
-    run_booking_upsert(spark, _table_path(data_dir, "bookings"), f"{work}/out", f"{work}/checkpoint")
-    return booking_upsert_table(spark, f"{work}/out")
+    run_booking_upsert(spark, _table_path(data_dir, "bookings"), f"{work}/table", f"{work}/checkpoint")
+    return bookings_table(spark, f"{work}/table")
 
 
 # -- promo code redemptions -----------------------------------------------------------
