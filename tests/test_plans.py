@@ -9,10 +9,10 @@ from tidewater.plans import ads, bookings, health, logs, promotions, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
 
-JVM_ONLY = [reports.campaign_pivot_report, reports.weekly_campaign_rollup, reports.filtered_campaign_totals,
+JVM_ONLY = [reports.campaign_pivot_top1, reports.weekly_campaign_rollup, reports.filtered_campaign_totals,
             ads.ad_quality_summary, ads.ad_ranking, ads.url_breakdown, bookings.booking_status_flags,
             bookings.booking_invoice_view, promotions.promotion_service_match, promotions.booking_promotion_prices,
-            health.campaign_health_scores, health.perf_volatility_strict, logs.log_summary]
+            health.volatility_alerts, health.perf_volatility_strict, logs.log_summary]
 
 
 def plan_text(df) -> str:
@@ -53,6 +53,6 @@ def test_current_bookings_is_an_aggregate_not_a_window(spark, data_root):
 
 
 def test_no_nested_loop_joins(spark, data_root):
-    for job in (promotions.promotion_service_match, reports.campaign_pivot_report, ads.aligned_ad_series):
+    for job in (promotions.promotion_service_match, reports.campaign_pivot_top1, ads.aligned_ad_series):
         plan = plan_text(job(spark, f"{data_root}/sf0.001"))
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -28,17 +28,50 @@ def test_health_job_reports_dropped_lines_and_writes_scores(spark, data_root, sc
     assert out["scored_rows"] == health.clean_daily_series(perf).count()
 
 
-def test_node_table_and_tree_json(spark, data_root, scratch):
-    rows = read_table(spark, f"{data_root}/sf0.01", "export_rows")
-    nodes = exports.node_table_frame(rows)
+def test_node_table(spark, data_root, scratch):
+    nodes = exports.node_table_frame(read_table(spark, f"{data_root}/sf0.01", "export_rows"))
     exports.write_node_table(nodes, f"{scratch}/nodes")
     assert spark.read.parquet(f"{scratch}/nodes").count() == nodes.count()
-    tree = exports.account_tree_frame(rows)
-    exports.write_tree_json(tree, f"{scratch}/tree")
-    lines = [json.loads(line) for name in os.listdir(f"{scratch}/tree") if name.endswith(".json")
-             for line in open(f"{scratch}/tree/{name}", encoding="utf-8")]
-    assert len(lines) == nodes.where("level = 'campaign'").count()
-    assert all("export_date" in doc and "ad_groups" in doc for doc in lines)
-    # Every ad-group node appears once under its campaign.
-    groups = sum(len(doc["ad_groups"]) for doc in lines)
-    assert groups == nodes.where("level = 'ad_group'").count()
+
+
+def test_trees_are_written_as_json_lines(spark, data_root, scratch):
+    rows = read_table(spark, f"{data_root}/sf0.01", "export_rows")
+    exports.write_tree_json(rows, f"{scratch}/tree")
+    lines = [json.loads(line) for name in os.listdir(f"{scratch}/tree") if name.startswith("part-")
+             for line in open(f"{scratch}/tree/{name}", encoding="utf-8") if line.strip()]
+    found = {}
+
+    def walk(account, node, path):
+        found[(account, *path, node["name"])] = (node["settings"], *[node[b] for b in exports.BUCKET_TRIGGERS])
+        for child in node.get("ad_groups", node.get("asset_groups", [])):
+            walk(account, child, (*path, node["name"]))
+
+    for line in lines:
+        assert line["export_date"]
+        walk(line["account_id"], line, ())
+    # Put together directly from the node table and the rows in file order.
+    buckets = {}
+    for r in sorted(exports.with_cells(exports.classify_rows(exports.latest_export_rows(rows))).collect(), key=lambda r: r.line_no):
+        if r.bucket != "settings":
+            path = (r._campaign, *[x for x in (r._ad_group, r._asset_group if r.level == "asset_group" else "") if x])
+            buckets.setdefault((r.account_id, *path), {}).setdefault(r.bucket, []).append({k: v for k, v in r.cells.items() if v})
+    expected = {}
+    for n in exports.node_table_frame(rows).collect():
+        key = (n.account_id, *[x for x in (n.campaign, n.ad_group, n.asset_group) if x])
+        expected[key] = (n.settings, *[buckets.get(key, {}).get(b, []) for b in exports.BUCKET_TRIGGERS])
+    assert found == expected
+    tree = exports.account_tree_json(spark, f"{data_root}/sf0.01")
+    assert tree.count() == len(lines) and sum(len(r.ad_groups) for r in tree.collect()) == sum(len(x["ad_groups"]) for x in lines)
+
+
+def test_the_writer_closes_every_level(spark):
+    tree = exports.TreeText()
+    pieces = [(0, 0, '{"name":"A"'), (0, 3, "{}"), (1, 0, '{"name":"g"'), (1, 1, '{"x":1}'), (1, 1, '{"x":2}'), (2, 0, '{"name":"s"'), (2, 0, '{"name":"t"'),
+              (2, 2, "{}"), (1, 0, '{"name":"h"'), (0, 0, '{"name":"B"')]
+    text = " ".join([*(tree.add(*p) for p in pieces), tree.close(0)])
+    empty = {"ads": [], "extensions": [], "criteria": []}
+    assert [json.loads(line) for line in text.splitlines()] == [
+        {"name": "A", **empty, "criteria": [{}], "ad_groups": [
+            {"name": "g", **empty, "ads": [{"x": 1}, {"x": 2}], "asset_groups": [{"name": "s", **empty}, {"name": "t", **empty, "extensions": [{}]}]},
+            {"name": "h", **empty, "asset_groups": []}]},
+        {"name": "B", **empty, "ad_groups": []}]

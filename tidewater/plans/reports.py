@@ -34,7 +34,7 @@ from tidewater.operators.report import (
     run_saved_report,
     total_of,
 )
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import new_work_dir, read_table
 
 DEVICES = ("Desktop", "Mobile", "Other")
 PIVOT_METRICS = ("clicks", "impressions", "ctr", "cpc", "single_profit")
@@ -94,8 +94,11 @@ def campaign_pivot_report_frame(ad_daily: DataFrame, having: str | None = "ctr >
 
 
 def campaign_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaigns by device per month: cells with CTR >= 0.15 and 100+ clicks, top 10, totals."""
-    return campaign_pivot_report_frame(read_table(spark, data_dir, "ad_daily"))
+    """Campaigns by device per month: cells with CTR >= 0.15 and 100+ clicks, top 10, totals; written as a table by month."""
+    report = campaign_pivot_report_frame(read_table(spark, data_dir, "ad_daily"))
+    path = f"{new_work_dir(spark, 'campaign-report')}/table"
+    write_report(report, path)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 def campaign_top_desktop_frame(ad_daily: DataFrame) -> DataFrame:
