@@ -8,7 +8,7 @@ campaign only costs partial-aggregate rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (
@@ -20,6 +20,7 @@ from tidewater.functions.text import (
     valid_ad_row,
 )
 from tidewater.operators.ordering import with_global_position, with_group_position
+from tidewater.plans.exports import account_of, classify_rows, node_entries, with_cells
 from tidewater.sources.tables import read_table
 
 HOT_BRAND_CAMPAIGN = "Brand | Core Search"
@@ -236,3 +237,48 @@ def ad_series_frame(ad_daily: DataFrame, ad: str) -> DataFrame:
     qs = leading_number("r.quality_score")
     return per_day.select("day", F.when(qs != 0, qs).alias("qs"),
                           relevance_score("r.ad_relevance").cast("int").alias("relevance")).orderBy("day")
+
+
+# -- headlines and budgets ----------------------------------------------------------------
+
+
+def headline_performance_frame(ad_daily: DataFrame) -> DataFrame:
+    """Impressions, clicks and conversions of all ads that carry a headline, per account."""
+    rows = valid_ad_rows(ad_daily.dropDuplicates(["row_id"]))
+    headline = F.explode(F.array_distinct(F.transform("headlines", lambda h: F.trim(h))))
+    per_ad = (rows.select("account_id", "ad_id", headline.alias("headline"), "impressions", "clicks", "conversions")
+              .where(~F.col("headline").isin("", "--"))
+              .groupBy("account_id", "headline", "ad_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("impressions", "clicks", "conversions")]))
+    found = per_ad.groupBy("account_id", "headline").agg(
+        F.count(F.lit(1)).alias("ads"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum("conversions").cast("double").alias("conversions"))
+    return found.withColumn("ctr", F.coalesce(F.try_divide(F.col("clicks"), F.col("impressions")), F.lit(0.0)))
+
+
+def headline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ad headlines work: figures of all ads that carry each headline."""
+    return headline_performance_frame(read_table(spark, data_dir, "ad_daily"))
+
+
+def budget_pacing_frame(ad_daily: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Each campaign's spend per day against the budget in the account's export that was in force on that day."""
+    spend = (ad_daily.select("row_id", "account_id", F.trim("campaign").alias("campaign"), "day", "cost").dropDuplicates(["row_id"])
+             .groupBy("account_id", "campaign", "day").agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("spend")))
+    tagged = export_rows.withColumn("account_id", account_of(F.col("file_name")))
+    export = ["account_id", "file_name", "file_modified"]
+    # Days and exports of an account in one line: each day takes the last export before it.
+    none = F.lit(None)
+    line = (spend.select("account_id", "day", none.cast("timestamp_ntz").alias("file_modified"), none.cast("string").alias("file_name")).distinct()
+            .unionByName(tagged.select(*export, F.to_date("file_modified").alias("day")).distinct()))
+    order = Window.partitionBy("account_id").orderBy("day", F.col("file_modified").asc_nulls_last(), "file_name")
+    last = F.last(F.when(F.col("file_name").isNotNull(), F.struct("file_name", "file_modified")), ignorenulls=True)
+    in_force = line.withColumn("last", last.over(order)).where(F.col("file_name").isNull()).select("account_id", "day", "last.*")
+    text = F.trim(F.replace(F.col("v"), F.lit(","), F.lit("")))
+    budgets = (node_entries(with_cells(classify_rows(tagged), ["budget"]), export).where("k = 'budget' and ad_group = '' and asset_group = ''")
+               .select(*export, "campaign", F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.cast("double")).alias("budget")))
+    return (spend.join(in_force, ["account_id", "day"], "left").join(budgets, [*export, "campaign"], "left")
+            .select("account_id", "campaign", "day", "spend", "budget", F.try_divide("spend", "budget").alias("used"), F.col("file_name").alias("export_file")))
+
+
+def campaign_budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend of every campaign against the budget that was set at the time."""
+    return budget_pacing_frame(read_table(spark, data_dir, "ad_daily"), read_table(spark, data_dir, "export_rows"))

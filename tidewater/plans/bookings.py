@@ -416,3 +416,62 @@ def provider_day_load_frame(bookings: DataFrame) -> DataFrame:
 def provider_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's booked time, busy time and parallel bookings per day."""
     return provider_day_load_frame(read_table(spark, data_dir, "bookings"))
+
+
+# -- reminders and resources ------------------------------------------------------------
+
+
+def booking_reminders_frame(bookings: DataFrame, patrons: DataFrame, as_of: datetime.datetime = AS_OF, hours: int = 24) -> DataFrame:
+    """Kept bookings that start after ``as_of`` and less than ``hours`` later, with the client's contact details."""
+    start = F.col("start_datetime")
+    soon = current_bookings_frame(bookings, ["client_id", "status", "start_datetime", "service", "provider_name"]).where(
+        not_canceled() & (start > _ts(as_of)) & (start < _ts(as_of + datetime.timedelta(hours=hours))))
+    contacts = patrons.select(F.col("id").alias("client"), F.col("name").alias("client_name"), "email", "phone")
+    return join_nullable_key(soon, contacts, "client_id", "client").select(
+        F.col("id").alias("booking_id"), "start_datetime", "client_id", "client_name", "email", "phone",
+        F.col("service.name").alias("service_name"), "provider_name")
+
+
+def booking_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders to send now: bookings of the next 24 hours with the client's email and phone."""
+    return booking_reminders_frame(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "patrons"))
+
+
+def resource_conflicts_frame(bookings: DataFrame) -> DataFrame:
+    """The periods in which at least two bookings hold a resource.
+
+    Bookings are steps up and down, added up per instant before the shuffle. A
+    resource's steps are dealt out by day; what one day hands on to the next (how
+    many bookings hold the resource, and since when it is in conflict) comes
+    from one row per day. So a busy resource is never sorted in one task.
+    """
+    start, end = F.col("start_datetime"), F.col("end_datetime")
+    kept = current_bookings_frame(bookings, ["status", "start_datetime", "end_datetime", "resources"]).where(not_canceled() & (end > start))
+    held = kept.select(start.alias("from"), end.alias("to"), F.explode(F.array_distinct("resources.id")).alias("resource_id")).where("resource_id is not null")
+    steps = (held.select("resource_id", F.inline(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("up"), F.lit(1).alias("starts")),
+                                                         F.struct(F.col("to").alias("at"), F.lit(-1).alias("up"), F.lit(0).alias("starts")))))
+             .groupBy("resource_id", "at").agg(F.sum("up").alias("up"), F.sum("starts").alias("starts")).withColumn("day", F.to_date("at")))
+
+    day = ["resource_id", "day"]
+    earlier = Window.partitionBy("resource_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy(*day).orderBy("at")
+
+    def from_earlier_days(daily: DataFrame, value: Column, name: str) -> DataFrame:
+        return daily.select(*day, value.over(earlier).alias(name))
+
+    open_before = from_earlier_days(steps.groupBy(*day).agg(F.sum("up").alias("up")), F.sum("up"), "open_before")
+    running = steps.join(open_before, day).withColumn("running", F.coalesce("open_before", F.lit(0)) + F.sum("up").over(in_day))
+    running = running.withColumn("before", F.col("running") - F.col("up"))
+    begins = F.when((F.col("running") >= 2) & (F.col("before") < 2), F.col("at"))
+    since = from_earlier_days(running.groupBy(*day).agg(F.max(begins).alias("last")), F.max("last"), "since_before")
+    # An instant belongs to the conflict that begins at it or before it; the first instant with under two bookings ends it.
+    parts = (running.where("running >= 2 or before >= 2").select(*day, "at", "starts", "running", begins.alias("begins")).join(since, day)
+             .withColumn("from_time", F.coalesce(F.max("begins").over(in_day), F.col("since_before"))))
+    holding = F.when(F.col("at") == F.col("from_time"), F.col("running")).when(F.col("running") >= 2, F.col("starts"))
+    return parts.groupBy("resource_id", "from_time").agg(
+        F.max("at").alias("to_time"), F.sum(holding).alias("bookings"), F.max("running").alias("max_parallel"))
+
+
+def resource_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a room or other resource is booked more than once at the same time."""
+    return resource_conflicts_frame(read_table(spark, data_dir, "bookings"))

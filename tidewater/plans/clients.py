@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
+from tidewater.plans.bookings import MONEY, booking_prices, current_bookings_frame, not_canceled
 from tidewater.sources.tables import read_table
 
 
@@ -89,3 +90,21 @@ def client_master_ids_frame(patrons: DataFrame) -> DataFrame:
 def client_master_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients stored more than once, each with the id of its master record."""
     return client_master_ids_frame(read_table(spark, data_dir, "patrons"))
+
+
+def client_value_frame(patrons: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Bookings, revenue, first and last visit of every real client, whose stored records count as one."""
+    service, items = booking_prices()
+    kept = current_bookings_frame(bookings, ["client_id", "status", "start_datetime", "service", "products", "attributes"]).where(not_canceled())
+    # Added up per stored client before the join, so a busy client is one row there.
+    visits = kept.groupBy(F.col("client_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(service + items).alias("total"), F.min("start_datetime").alias("first"), F.max("start_datetime").alias("last"))
+    clients = client_master_ids_frame(patrons)
+    return clients.join(visits, "id", "left").groupBy("master_id").agg(
+        F.max("group_size").alias("client_records"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("bookings"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY).alias("revenue"), F.min("first").alias("first_start"), F.max("last").alias("last_start"))
+
+
+def client_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each real client is worth, with repeated client records merged."""
+    return client_value_frame(read_table(spark, data_dir, "patrons"), read_table(spark, data_dir, "bookings"))
