@@ -75,7 +75,7 @@ def test_removed_passages_match_a_comparison_of_all_pairs(documents, odd_texts,
                 words[rng.randrange(len(words))] = "changed"
             parts.insert(rng.randint(0, len(parts)), " ".join(words).capitalize() + rng.choice((".", "\n", "!")))
         texts[i] = " ".join(parts)
-    got = {r.doc_id: r for r in paragraphs.find_repeated_passages(documents(texts)).collect()}
+    got = {r.doc_id: r for r in paragraphs.find_repeated_passages(documents(texts), min_removed=0).collect()}
     expected = direct(texts)
     assert {d: len(passages(t)) for d, t in texts.items()} == {d: r.n_passages for d, r in got.items()}
     for d, r in got.items():
@@ -91,7 +91,7 @@ def test_repeats_of_short_sentences_and_inside_long_lines_are_found(documents):
     short = " ".join(w + "." * (i % 6 == 5) for i, w in enumerate(prose(60)))
     inside = " ".join(prose(60))
     texts = {i: " ".join([*prose(90 + i), short if i % 2 else inside, *prose(120)]) for i in range(1, 9)}
-    for r in paragraphs.find_repeated_passages(documents(texts)).collect():
+    for r in paragraphs.find_repeated_passages(documents(texts), min_removed=0).collect():
         at = texts[r.doc_id].index(short if r.doc_id % 2 else inside)
         size = len(short if r.doc_id % 2 else inside)
         assert all(at <= x.start and x.end <= at + size and x.kept_in == 2 - r.doc_id % 2 for x in r.removed)
@@ -99,6 +99,16 @@ def test_repeats_of_short_sentences_and_inside_long_lines_are_found(documents):
         assert removed == 0 if r.doc_id < 3 else removed > size / 3
 
 
+def test_common_sentences_stay_and_long_repeats_go(documents):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n))
+    licence, passage = prose(14) + ".", " ".join(prose(20) + "." for _ in range(3))
+    texts = {i: f"{prose(40)}. {licence} {prose(40)}. {passage if i % 2 else prose(60)} {prose(40)}." for i in range(1, 9)}
+    for r in paragraphs.find_repeated_passages(documents(texts)).collect():
+        removed = " ".join("".join(texts[r.doc_id][x.start:x.end] + " " for x in r.removed).split())
+        assert removed == (passage if r.doc_id in (3, 5, 7) else ""), r.doc_id
+
+
 def test_pieces_hold_every_word_and_have_bounded_lengths(odd_texts):
     rng = random.Random(3)
     for text in [*odd_texts.values(), *(" ".join(rng.choices("abcdefgh", k=n)) for n in range(40)), " ".join(rng.choices("abcdefgh", k=5000))]:
@@ -114,6 +124,6 @@ def test_bands_reach_the_recall():
 
 def test_repeated_rows_null_ids_and_an_empty_table(documents):
     text = "one two three four five six seven eight nine ten eleven"
-    rows = paragraphs.find_repeated_passages(documents([(1, text), (1, text), (2, text + "\n" + text), (None, text)])).collect()
+    rows = paragraphs.find_repeated_passages(documents([(1, text), (1, text), (2, text + "\n" + text), (None, text)]), min_removed=0).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in rows) == [("1", 0), ("1", 0), ("2", 2), ("None", 0)]
     assert paragraphs.find_repeated_passages(documents({})).count() == 0

@@ -56,6 +56,15 @@ def test_repeated_rows_null_ids_and_an_empty_table(documents):
     assert simhash.near_duplicates(documents({})).count() == 0
 
 
+def test_only_near_duplicates_are_dropped(documents):
+    texts = ["a b c d e f", "q r s t u v", "k l m n o p", "w x y z w y"]
+    docs = documents([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[2]), (8, texts[2]), (1, texts[0]), (None, texts[3]), (None, None), (9, "")])
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, texts[3]), (1, texts[0]), (1, texts[1]), (7, texts[2]), (9, "")]
+    assert simhash.without_near_duplicates(documents({})).count() == 0
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 20])
 def test_links_connect_all_close_fingerprints_also_in_split_groups(spark, group_rows):
     rng = np.random.default_rng(3)

@@ -24,6 +24,11 @@ MIN_WORDS = 10
 PIECE_WORDS = 8
 #: Words that decide how readily a text is cut before them.
 CUT_WORDS = 3
+#: Code points that removed passages and pieces in a row must span, about 25 words: shorter
+#: repeats are common phrases, and without them a text of its own would have holes.
+MIN_REMOVED = 150
+#: Code points (blanks, as a rule) between two spans that still count as one row.
+MAX_GAP = 2
 #: Minima that make up a band, and the share of similar passages that have to meet in some band.
 BAND_ROWS = 2
 RECALL = 0.99
@@ -232,7 +237,21 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
             .select("doc_id", "start", "end", F.col("stays.doc_id").alias("kept_in")).distinct())
 
 
-def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def in_long_rows(spans: pa.Array, least: int) -> pa.Array:
+    """The ``spans`` (lists of structs with ``start`` and ``end``, in order) that lie in a row of at least ``least`` code points."""
+    flat, counts = spans.flatten(), spans.value_lengths().to_numpy()
+    starts, ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
+    owner = np.repeat(np.arange(len(counts)), counts)
+    new = np.ones(len(starts), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (starts[1:] - ends[:-1] > MAX_GAP)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(starts))[:len(first)] - 1
+    kept = np.repeat(ends[last] - starts[first] >= least, last - first + 1)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[kept], minlength=len(counts)))])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat.take(pa.array(np.flatnonzero(kept))))
+
+
+def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, min_removed: int = MIN_REMOVED) -> DataFrame:
     """Which passages of each row of ``docs`` (``doc_id``, ``text``) repeat others, and which of them to remove.
 
     A passage is a piece between line ends and ends of sentences of at least
@@ -244,7 +263,8 @@ def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Repeats also begin and end inside sentences, or consist of short ones. So
     what is left is compared once more, word for word, in pieces of 8 to 15
     words that are cut by content (see :func:`content_cuts`) and hold every
-    word of a text; again the first copy stays.
+    word of a text; again the first copy stays. Of all that, only rows of at
+    least ``min_removed`` code points are removed; single common sentences stay.
 
     Returns ``doc_id, n_passages, n_repeated`` (both without these pieces),
     ``n_removed`` and ``removed``: start and end in code points of all that is
@@ -284,7 +304,13 @@ def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> D
                              F.coalesce("removed", nothing).alias("removed")), "judged")
     more = repeated_pieces(judged).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kept_in")).alias("more"))
     removed = F.sort_array(F.concat("removed", F.coalesce("more", nothing)))
-    return (judged.drop("pieces").join(more, "doc_id", "left").withColumn("removed", removed)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], in_long_rows(batch.column(3), min_removed)], names=batch.schema.names)
+
+    return (judged.drop("pieces").join(more, "doc_id", "left").select("doc_id", "n_passages", "n_repeated", removed.alias("removed"))
+            .mapInArrow(choose, "doc_id long, n_passages long, n_repeated long, removed array<struct<start:int,end:int,kept_in:bigint>>")
             .select("doc_id", "n_passages", "n_repeated", F.size("removed").cast("long").alias("n_removed"), "removed"))
 
 

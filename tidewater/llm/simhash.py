@@ -153,11 +153,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group, the document with the smallest id stays.
 
-    All columns are kept. Of repeated rows of one id, one stays. Rows without ``doc_id`` are dropped.
+    All columns are kept. Rows are told apart by id and text together: unlike
+    texts that share an id, or have none, all stay. Of a group without any id
+    one document stays, and of rows that are equal in both, one.
     """
-    kept = (near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = F.xxhash64("doc_id", "text")
+    found = map_texts(docs.select("doc_id", "text", key.alias("key")), ["doc_id", "key"], lambda block: [block_fingerprints(block, shingle_words).view(np.int64)], "bits long")
+    # One row per fingerprint, with the document that would stay for it.
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("none"), "row.doc_id", "row.key")).alias("first")
+    marks = written(found.groupBy("bits").agg(first), "fingerprints")
+    groups = connected_components(near_links(marks.select("bits", F.col("bits").alias("node")), max_bits))
+    kept = (marks.join(groups, F.col("bits") == F.col("node"), "left").groupBy(F.coalesce("component", "bits").alias("group"))
+            .agg(F.min("first").alias("first")).select(F.col("first.key").alias("key")))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
