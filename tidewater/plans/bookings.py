@@ -338,7 +338,8 @@ def booking_snapshot_frame(bookings: DataFrame) -> DataFrame:
 
 
 def not_canceled() -> Column:
-    return ~F.lower(F.trim("status")).isin("canceled", "cancelled")
+    """A booking without a status counts as not canceled."""
+    return F.coalesce(~F.lower(F.trim("status")).isin("canceled", "cancelled"), F.lit(True))
 
 
 def client_retention_frame(bookings: DataFrame) -> DataFrame:
