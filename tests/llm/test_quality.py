@@ -50,6 +50,14 @@ def test_a_small_stratum_gets_cutoffs_within_the_joint_limit(documents, spark):
     assert kept == set(good) | set(few)  # 60 good documents can't prove a cutoff
 
 
+def test_copies_of_a_text_are_one_trial(documents, spark):
+    good = {3 * i + 1: " ".join(f"w{i % 60}x{k}" for k in range(12)) for i in range(600)}
+    bad = {3 * i + 1: " ".join(f"w{i}x{k}***" for k in range(12)) for i in range(600, 700)}
+    labels = spark.createDataFrame([(i, int("*" not in t), 0) for i, t in (good | bad).items()], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good_documents(documents(good | bad), labels).collect()}
+    assert kept == set(good) | set(bad)  # ten copies each of 60 good documents prove no more than the 60
+
+
 def test_binomial_tail():
     assert abs(quality.at_most(1, 3, 0.5) - 0.5) < 1e-12
     assert abs(quality.at_most(0, 100, 0.01) - 0.99 ** 100) < 1e-12

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 from tidewater.llm import warc
 
@@ -36,6 +37,25 @@ def test_small_payloads_are_stored_and_files_are_plain_archives(spark, scratch):
     assert [b for _, b in warc.parse_archive(gzip.compress(data) + gzip.compress(data))] == [b"ab", b"ab"]
 
 
+def test_each_record_is_compressed_by_itself_and_files_are_bounded_by_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "WRITTEN_BYTES", 100_000)
+    monkeypatch.setattr(warc, "WRITES_PER_FILE", 2)
+    monkeypatch.setattr(warc, "MEMBER_BYTES", 250_000)
+    pages = [(i, "u", f"{i} " * 20_000) for i in range(20)] + [(99, "u", "y" * 600_000)]
+    warc.write_archives(warc.archive_records(table(spark, pages).coalesce(1)).coalesce(1), f"{scratch}/w")
+    files = [bytes(f.content) for f in spark.read.format("binaryFile").load(f"{scratch}/w").collect()]
+    assert len(files) > 4
+    members = []
+    for data in files:
+        while data:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(data))
+            data = member.unused_data
+    whole = [m for m in members if m.startswith(b"WARC/1.1") and m.endswith(b"\r\n\r\n")]
+    assert len(whole) == 20 and len(members) == 23  # the longest record takes three members
+    assert {r.page_id for r in warc.read_archives(spark, f"{scratch}/w").collect()} == {p[0] for p in pages}
+
+
 def test_empty_table(spark, scratch):
     warc.write_archives(warc.archive_records(table(spark, [])), f"{scratch}/w")
     assert warc.read_archives(spark, f"{scratch}/w").count() == 0

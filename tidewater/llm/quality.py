@@ -24,7 +24,7 @@ ERROR_CHANCE = 0.05
 #: A cutoff must reject this many times as large a share of bad documents as of good ones.
 GAIN = 5.0
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long, n_letters long, n_marks long"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long, n_letters long, n_marks long, text_key long"
 
 #: Each rule rejects documents whose ratio is above a cutoff, taken from its grid.
 RULES = {
@@ -44,7 +44,7 @@ def _chosen(data: np.ndarray, characters: str) -> np.ndarray:
 
 
 def measure_block(block: TextBlock) -> list[np.ndarray]:
-    """The columns of ``MEASURES`` for each text of a block."""
+    """The columns of ``MEASURES`` for each text of a block; ``text_key`` is a hash of the text."""
     data, rows = block.data, np.arange(block.rows)
     starts, ends, first = block.words()
     n_words = np.diff(first)
@@ -87,7 +87,8 @@ def measure_block(block: TextBlock) -> list[np.ndarray]:
     capitals = (data >= 65) & (data <= 90)
     return [n_words.astype(np.int64), characters, block.per_text(_chosen(data, "#*$%&|<>")), n_dup_lines.astype(np.int64),
             n_repeat.astype(np.int64), n_lines.astype(np.int64), block.per_text(capitals),
-            block.per_text(capitals | ((data >= 97) & (data <= 122))), block.per_text(data == 33)]
+            block.per_text(capitals | ((data >= 97) & (data <= 122))), block.per_text(data == 33),
+            block.hashes(block.bounds[:-1], block.bounds[1:]).view(np.int64)]
 
 
 def ratio(rule: str) -> Column:
@@ -117,7 +118,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection:
     """For each stratum of ``measured`` with labels, the cutoff of every rule that may be used there.
 
     All labelled documents (``labels``: ``doc_id``, ``quality``) are the
-    holdout. Each choice of rules is a sequence of tests: it begins with the
+    holdout; copies of one text are one trial. Each choice of rules is a sequence of tests: it begins with the
     largest cutoffs and makes all of them smaller step by step. An exact
     binomial test has to show that the rules together reject no more than
     ``max_false_rejection`` of the good documents; the first failure ends the
@@ -125,13 +126,14 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection:
     number of sequences over all strata, and all the limits hold together. Of
     the cutoffs that pass, those that tell bad from good documents best are
     taken. A stratum has none if no test passes (with four strata, it needs 167
-    good documents) or if none tells them apart. Documents with contradicting
-    or null labels are left out.
+    good documents) or if none tells them apart. Documents and texts with
+    contradicting or null labels are left out.
     """
     choices = sorted((c for n in range(1, len(RULES) + 1) for c in combinations(RULES, n)), key=len)
     marks = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("good"), F.max("quality").alias("most")).where("good = most").select("doc_id", "good"))
-    steps = (measured.where("not base_failed").join(marks, "doc_id").select("stratum", "good", *[_step(rule).alias(rule) for rule in RULES])
+    steps = (measured.where("not base_failed").join(marks, "doc_id").select("stratum", "text_key", "good", *[_step(rule).alias(rule) for rule in RULES])
+             .groupBy("stratum", "text_key", *RULES).agg(F.min("good").alias("good"), F.max("good").alias("most")).where("good = most")
              .groupBy("stratum", "good", *RULES).agg(F.count("*").alias("n")))
     first = F.array(*[F.array_min(F.array(*choice)) for choice in choices])
     counts = (steps.select("stratum", "good", "n", F.posexplode(first).alias("choice", "step"))
@@ -197,10 +199,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    measured = measure(docs.select("doc_id", "text", "lang"), ["doc_id", "lang"])
-    measured = written(measured.select("row.doc_id", _stratum("row.lang"), *[c for c in measured.columns if c != "row"]), "measures")
-    cutoffs = choose_cutoffs(measured, labels)
-    rows = measure(docs, docs.columns).withColumn("stratum", _stratum("row.lang"))
+    rows = written(measure(docs, docs.columns).withColumn("stratum", _stratum("row.lang")), "measured-documents")
+    cutoffs = choose_cutoffs(rows.select("row.doc_id", *[c for c in rows.columns if c != "row"]), labels)
     return _judged(rows, cutoffs).where("kept").select("row.*")
 
 

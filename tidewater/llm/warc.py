@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from tidewater.sources.tables import new_work_dir, read_table
 
 MIN_REVISIT_BYTES = 0
-RECORDS_PER_FILE = 5000
+#: Bytes of records, before compression, that are written at once, and how often that happens per file: files hold about 64 MB.
+WRITTEN_BYTES, WRITES_PER_FILE = 4 << 20, 16
+#: Bytes of a compressed member at most; its length then ends in a zero byte.
+MEMBER_BYTES = (1 << 24) - 1
 
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -76,19 +80,49 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write records as compressed WARC files; the blank lines that end a record are the files' line separator."""
-    (records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    """Write records as WARC files in which each record is compressed by itself, so that readers can go to any of them.
+
+    Records of 16 MB or more take several compressed members. The length at the
+    end of a member has a zero as its last byte; the text writer puts it there
+    as its line separator, and so writes the files byte for byte.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(members)[:-1]], pa.binary())], names=["value"])
+
+        for batch in batches:
+            for record in batch.column(0):
+                data = record.as_buffer().to_pybytes() + _END.encode()
+                members += [gzip.compress(data[at:at + MEMBER_BYTES], 6, mtime=0) for at in range(0, len(data), MEMBER_BYTES)]
+                size += len(data)
+                if size >= WRITTEN_BYTES:
+                    yield row()
+                    members, size = [], 0
+        if members:
+            yield row()
+
+    (records.select(F.col("record").cast("binary")).mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", WRITES_PER_FILE).text(path))
+
+
+def _decompressed(data: bytes) -> bytes:
+    """The content of one or many compressed members."""
+    parts, at = [], 0
+    while at < len(data):
+        member = zlib.decompressobj(31)
+        while not member.eof and at < len(data):
+            some = data[at:at + 65536]
+            parts.append(member.decompress(some))
+            at += len(some) - len(member.unused_data)
+    return b"".join(parts)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and block of each record of a WARC file, compressed or not."""
-    while data[:2] == b"\x1f\x8b":  # one or many compressed members
-        parts = []
-        while data:
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(parts)
+    if data[:2] == b"\x1f\x8b":
+        data = _decompressed(data)
     at, blank = 0, _END.encode()
     while at < len(data):
         end = data.index(blank, at)
