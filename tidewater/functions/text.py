@@ -56,9 +56,3 @@ def relevance_score(x) -> Column:
 def creative_parts(x) -> Column:
     """List elements that carry text: no NULL, no '' and nothing that trims to '--'."""
     return F.filter(_c(x), lambda e: e.isNotNull() & (e != "") & (F.trim(e) != "--"))
-
-
-def first_upper(x) -> Column:
-    """First character upper-cased, the rest unchanged."""
-    c = _c(x)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))

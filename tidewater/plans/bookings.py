@@ -327,13 +327,6 @@ def browser_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("is_mobile", "browser", "version").agg(F.count(F.lit(1)).alias("bookings")))
 
 
-def booking_snapshot_frame(bookings: DataFrame) -> DataFrame:
-    """Current version of each booking id with the number of distinct fetches seen."""
-    cols = ["code", "status", "start_datetime", "end_datetime", "client_id", "service_id", "invoice_id",
-            "fetched_at"]
-    return current_bookings_frame(bookings, cols, versions="versions")
-
-
 # -- workload, loyalty and billing ----------------------------------------------------
 
 

@@ -76,8 +76,6 @@ def stream_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- workbook change log ------------------------------------------------------------
 
-CHANGE_LOG_COLUMNS = ("seq", "time", "event", "workbook", "sheet", "name_or_addr", "more")
-
 
 def change_log_rows(events: DataFrame, log_sheet: str = LOG_SHEET) -> DataFrame:
     """Edits (outside the log sheet) and new sheets as change-log rows."""
