@@ -26,6 +26,13 @@ def test_words_are_encoded_as_whole_texts_are(tokenizer_file):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tokenizers_with_other_settings_encode_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, encoder = Tokenizer.from_file(file), tokens.WordEncoder(file)
+    for text in ["Some WORDS, 123  here", "it's"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_files_read_back_as_written(spark, documents, odd_texts, tokenizer_file, scratch):
     texts = odd_texts | {100 + i: t for i, t in enumerate(TRICKY)}
     tokens.write_token_files(tokens.encode_documents(documents(texts), tokenizer_file), f"{scratch}/ids")

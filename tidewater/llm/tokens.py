@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.text_blocks import text_blocks
+from tidewater.llm.worker_store import kept_in_worker
 from tidewater.sources.tables import new_work_dir, read_table
 
 END_ID = 2
 
 #: Rows between two entries of an ORC row index.
 INDEX_ROWS = 1000
-#: Words whose ids a task remembers; beyond that it starts afresh.
+#: Words whose ids a worker remembers; beyond that it starts afresh.
 REMEMBERED = 800_000
 
 _LETTERS, _DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ƺ", "0-9²³¹¼-¾"
@@ -29,6 +31,10 @@ _covered = re.compile("[\t\n\r -~¡-ƺ]*")
 _parts = re.compile(rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_DIGITS}]+| ?[^\s{_LETTERS}{_DIGITS}]+|\s+(?!\S)|\s+")
 
 
+#: Settings of tokenizers that split texts in this way.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+
+
 class WordIds(dict):
     """Ids of words as little-endian unsigned 32-bit integers, found by the tokenizer's model when first asked for."""
 
@@ -50,18 +56,21 @@ class WordEncoder:
     """Encodes texts as the tokenizer does, but looks up each distinct word only once.
 
     Byte-level vocabularies encode the words of a text one by one, so the ids
-    of the words, put together, are those of the text.
+    of the words, put together, are those of the text. Tokenizers with other
+    settings encode whole texts.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        settings = json.loads(self.tokenizer.to_str())
+        self.word_by_word = not settings["normalizer"] and not settings["model"].get("ignore_merges") and settings["pre_tokenizer"] == BYTE_LEVEL
         self.words = WordIds(self.tokenizer.model, remembered)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
 
     def encode(self, text: str) -> bytes:
-        if _covered.fullmatch(text) and not self.special.search(text):
+        if self.word_by_word and _covered.fullmatch(text) and not self.special.search(text):
             return b"".join(map(self.words.__getitem__, _parts.findall(text)))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -78,7 +87,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID)
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, start = WordEncoder(tokenizer_file), 0
+        encoder, start = kept_in_worker(("word ids", tokenizer_file), lambda: WordEncoder(tokenizer_file)), 0
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
