@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 
 from tidewater.llm import periodic_runs
 

@@ -102,7 +102,14 @@ class ItemIndex:
         text, item, band = text[enough], item[enough], band[enough]
         begin = (band - 1) * (self.budget[item] + 1) - int(self.size.max()) - self.budget[item]
         points = block.positions()
+        near = np.zeros(len(text), bool)
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        # Many items begin alike; their second halves tell most of them from the text in a few steps.
+        for some in range(0, len(text), 256):
+            part = slice(some, some + 256)
+            edits, _ = self.align(data, bounds, text[part], item[part], begin[part], second_half=True)
+            near[part] = edits <= self.budget[item[part]]
+        text, item, begin = text[near], item[near], begin[near]
         for some in range(0, len(text), 256):
             part = slice(some, some + 256)
             edits, ends = self.align(data, bounds, text[part], item[part], begin[part])
@@ -116,17 +123,26 @@ class ItemIndex:
             out[t].append({"item_id": int(self.ids[i]), "start": int(a - base), "end": int(b - base), "edits": e})
         return out
 
-    def align(self, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def align(self, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, begin: np.ndarray,
+              second_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Least edits that turn each item into a part of its text within a band of diagonals, and where that part ends.
 
         All pairs advance together, an item's character at a time; a cell of the band stands for a diagonal.
+        A pair is given up once all its cells exceed the item's budget, which no later character can mend.
+        With ``second_half``, only that part of each item is aligned; it takes no more edits than the whole.
         """
         width = int(4 * self.budget[item].max() + 3)
         steps = np.arange(width)
         cost = np.zeros((len(item), width), np.int64)
         low, high = bounds[text][:, None], bounds[text + 1][:, None]
-        for i in range(int(self.size[item].max())):
-            live = np.flatnonzero(i < self.size[item])
+        first = self.size[item] // 2 if second_half else np.zeros(len(item), np.int64)
+        waiting = np.arange(len(item))
+        for i in range(int(first.min()), int(self.size[item].max())):
+            if i % Q == 0:
+                waiting = waiting[cost[waiting].min(axis=1) <= self.budget[item[waiting]]]
+                if not len(waiting):
+                    break
+            live = waiting[(i >= first[waiting]) & (i < self.size[item[waiting]])]
             place = begin[live, None] + i + steps
             inside = (place >= low[live]) & (place < high[live])
             letters = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
