@@ -11,17 +11,20 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text_blocks import TextBlock, map_texts, ranges, text_blocks
+from tidewater.llm.text_blocks import TextBlock, map_texts, ranges
+from tidewater.llm.worker_store import kept_in_worker
 from tidewater.sources.tables import read_table
 
-#: Pieces whose ids a task remembers, and their longest length in bytes.
+#: Pieces whose ids a worker remembers, and their longest length in bytes.
 REMEMBERED, REMEMBERED_BYTES = 300_000, 64
 #: Texts and tokens that are decoded at once.
 DECODED_ROWS, DECODED = 1_000, 1 << 18
@@ -172,7 +175,7 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class BytePairs(dict):
-    """A vocabulary of ranked byte strings, read by the task that first needs it; as a dict, it remembers the ids of pieces."""
+    """A vocabulary of ranked byte strings, read when first needed; as a dict, it remembers the ids of pieces."""
 
     def __init__(self, rank_file: str):
         super().__init__()
@@ -180,9 +183,6 @@ class BytePairs(dict):
         self.ranks: dict[bytes, int] = {}
         self.scanner: PieceScanner | None = None
 
-    def __reduce__(self):
-        return type(self), (self.rank_file,)
-
     def load(self) -> None:
         if self.ranks:
             return
@@ -199,7 +199,9 @@ class BytePairs(dict):
         ids = array("i", merge_pairs(piece, self.ranks)).tobytes()
         if len(piece) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED:
+                oldest = dict(islice(self.items(), REMEMBERED // 2))  # frequent pieces come early
                 self.clear()
+                self.update(oldest)
             self[piece] = ids
         return ids
 
@@ -244,6 +246,11 @@ class BytePairs(dict):
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(out)]).cast(pa.binary())
 
 
+def byte_pairs(rank_file: str) -> BytePairs:
+    """This worker's vocabulary, with the pieces that it remembers."""
+    return kept_in_worker(("byte pairs", rank_file), lambda: BytePairs(rank_file))
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, ids, begins`` for every row of ``docs``: token ids, and the byte at which each token begins.
 
@@ -253,19 +260,17 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     the text and back. A null text counts as empty and has no tokens; bytes that
     are no valid UTF-8 become U+FFFD. Repeated rows stay repeated.
     """
-    found = map_texts(docs, ["doc_id"], BytePairs(rank_file).encode, "ids array<int>, begins array<int>")
+    found = map_texts(docs, ["doc_id"], lambda block: byte_pairs(rank_file).encode(block), "ids array<int>, begins array<int>")
     return found.select(F.col("row.doc_id").alias("doc_id"), "ids", "begins")
 
 
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its tokens stand for, in place of ``begins``."""
-    pairs = BytePairs(rank_file)
-
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DECODED_ROWS):
                 keys, ids, begins = batch.slice(at, DECODED_ROWS).columns
-                yield pa.RecordBatch.from_arrays([keys, ids, pairs.decode(ids, begins)], names=["doc_id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([keys, ids, byte_pairs(rank_file).decode(ids, begins)], names=["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids", "begins").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
