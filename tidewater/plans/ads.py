@@ -243,12 +243,23 @@ def ad_series_frame(ad_daily: DataFrame, ad: str) -> DataFrame:
 
 
 def headline_performance_frame(ad_daily: DataFrame) -> DataFrame:
-    """Impressions, clicks and conversions of all ads that carry a headline, per account."""
-    rows = valid_ad_rows(ad_daily.dropDuplicates(["row_id"]))
+    """Impressions, clicks and conversions of all ads that carry a headline, per account.
+
+    Many report rows show the same ad with the same headlines. So rows carry a
+    96-bit hash of these texts while copies are dropped and figures added up;
+    each task shuffles the texts themselves once.
+    """
+    figures, shown = ["impressions", "clicks", "conversions"], ["account_id", "ad_id", "headlines"]
+    keys = {"_key": F.xxhash64(*shown), "_key2": F.hash(*shown)}
+    rows = valid_ad_rows(ad_daily)
+    totals = (rows.select("row_id", *[k.alias(name) for name, k in keys.items()], *figures).dropDuplicates(["row_id"])
+              .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in figures]))
+    # Hashes pass over nulls: lists that differ only in nulls share a key, and have the same headlines.
+    texts = rows.select(*shown).distinct().withColumns(keys).dropDuplicates(list(keys))
     headline = F.explode(F.array_distinct(F.transform("headlines", lambda h: F.trim(h))))
-    per_ad = (rows.select("account_id", "ad_id", headline.alias("headline"), "impressions", "clicks", "conversions")
+    per_ad = (texts.join(totals, list(keys)).select("account_id", "ad_id", headline.alias("headline"), *figures)
               .where(~F.col("headline").isin("", "--"))
-              .groupBy("account_id", "headline", "ad_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("impressions", "clicks", "conversions")]))
+              .groupBy("account_id", "headline", "ad_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures]))
     found = per_ad.groupBy("account_id", "headline").agg(
         F.count(F.lit(1)).alias("ads"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum("conversions").cast("double").alias("conversions"))
     return found.withColumn("ctr", F.coalesce(F.try_divide(F.col("clicks"), F.col("impressions")), F.lit(0.0)))
