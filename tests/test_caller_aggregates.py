@@ -35,6 +35,20 @@ def test_groups_are_merged_from_small_states(spark, monkeypatch):
     assert seen.value > len(groups)
 
 
+def test_small_groups_are_reduced_about_once(spark):
+    calls, groups = spark.sparkContext.accumulator(0), 500
+
+    def partial(values):
+        calls.add(1)
+        return float(values.sum())
+
+    # Every task of the input has rows of every group.
+    df = spark.range(groups * 16).select((F.col("id") % groups).alias("k"), F.lit(1.0).alias("v")).repartition(8)
+    found = caller_aggregates.aggregate_by_steps(df, ["k"], {"v": (F.col("v"), caller_aggregates.Steps(partial, lambda a, b: a + b, lambda s: s))}).collect()
+    assert len(found) == groups and {r.v for r in found} == {16.0}
+    assert calls.value < 1.2 * groups
+
+
 def test_campaign_report_with_callers_measures(spark, scratch):
     costs = [float(i) for i in range(1, 31)] + [None]
     rows = [("A", "2026-01-05", 1, c, 100.0) for c in costs] + [("B", "2026-01-09", 5, None, None)]

@@ -1,8 +1,10 @@
 """Aggregates that a caller writes in Python, without gathering a group in one place.
 
-Each task reduces the rows it has to one small state per group; only states are
-shuffled and merged. So a group that holds a third of all rows costs one state
-per task, like a built-in aggregate.
+Rows are dealt by group, and large partitions are split, so a group that holds a
+third of all rows is spread over several tasks. Each task reduces the rows it has
+to one small state per group; then the states of a group are merged. As rows of
+a group lie together, the caller's functions run about once per group or batch,
+however many groups there are.
 """
 
 from __future__ import annotations
@@ -74,6 +76,7 @@ def aggregate_by_steps(df: DataFrame, keys: Sequence[str], measures: dict[str, t
         yield pd.DataFrame(done, columns=["_group", *names], dtype=object)
 
     values = [value.alias(name) for name, (value, _) in measures.items()]
-    states = df.select(group_text(keys).alias("_group"), *values).mapInPandas(reduce, "_group string, state binary")
+    dealt = df.select(group_text(keys).alias("_group"), *values).hint("rebalance", "_group").sortWithinPartitions("_group")
+    states = dealt.mapInPandas(reduce, "_group string, state binary")
     columns = ", ".join(f"`{name}` {s.result}" for name, s in zip(names, steps))
     return states.repartition("_group").sortWithinPartitions("_group").mapInPandas(finish, f"_group string, {columns}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,7 +230,8 @@ def top_share_measure(name: str, column: str, n: int = 10) -> Measure:
     Its state is a sum and ``n`` values, however many rows a group has.
     """
     def partial(values: pd.Series) -> tuple[float, list[float]]:
-        return float(values.sum()), values.dropna().nlargest(n).tolist()
+        present = np.sort(values.dropna().to_numpy())
+        return float(present.sum()), present[::-1][:n].tolist()
 
     def merge(a: tuple[float, list[float]], b: tuple[float, list[float]]) -> tuple[float, list[float]]:
         return a[0] + b[0], sorted(a[1] + b[1], reverse=True)[:n]
@@ -244,11 +246,12 @@ def custom_report_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     the share of cost that the ten costliest rows make up.
     """
     margin = F.try_divide(F.col("revenue") - F.col("cost"), F.col("revenue"))
+    quartiles = F.percentile("cost", F.array(F.lit(0.25), F.lit(0.75)))
     spec = ReportSpec(
         rows=[Dimension("campaign")],
         slicers=[Dimension("day", "month", alias="month")],
         metrics=[total_of("clicks", "clicks"), row_measure("margin", margin, "mean"),
-                 Measure("cost_iqr", F.percentile("cost", 0.75) - F.percentile("cost", 0.25)),
+                 Measure("cost_iqr", quartiles[1] - quartiles[0]),
                  top_share_measure("top_cost_share", "cost")],
         sort_by=[SortBy("clicks")],
     )
